@@ -1,0 +1,26 @@
+"""Joins against lookup tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups at or below this many rows are broadcast; larger ones shuffle.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` when it has at most ``limit`` rows, else return it as is.
+
+    The check counts at most ``limit + 1`` rows, so it stays cheap even when
+    the side turns out to be large; beyond the limit Spark picks a shuffle
+    join (or adaptive execution broadcasts it later if it shrinks).
+    """
+    small = df.limit(limit + 1).count() <= limit
+    return F.broadcast(df) if small else df
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left",
+                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Equi-join a fact table to a lookup, broadcasting the lookup when small."""
+    return facts.join(broadcast_if_small(lookup, limit), keys, how)
