@@ -119,3 +119,19 @@ def missing_months(df: DataFrame, keys: list[str], date_col: str) -> DataFrame:
             .where(F.col("_prev").isNotNull() & (F.add_months("_prev", 1) < F.col("_m"))))
     seq = F.sequence(F.add_months("_prev", 1), F.add_months("_m", -1), F.expr("INTERVAL 1 MONTH"))
     return gaps.select(*keys, F.explode(seq).alias("missing_month"))
+
+
+def global_rank(df: DataFrame, order_col: str, out: str = "position", partitions: int = 8) -> DataFrame:
+    """1-based rank of every row in ascending ``order_col`` without a one-task window.
+
+    Rows are range-partitioned by the order column, ranked inside each range,
+    and shifted by the row counts of the ranges before it (one small row per
+    range), so no single task holds the whole table.
+    """
+    ranged = df.repartitionByRange(partitions, order_col).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(order_col)))
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
+    return (local.join(F.broadcast(offsets), "_pid")
+            .withColumn(out, (F.col("_local") + F.col("_offset")).cast("int"))
+            .drop("_pid", "_local", "_offset"))

@@ -146,6 +146,6 @@ def usable_observations(responses: DataFrame) -> DataFrame:
     way that counts them once, which saves a shuffle here.
     """
     flat = classify_observations(flatten(accepted(responses)))
-    return (flat.where(~F.col("invalid") & ~F.col("missing"))
+    return (flat.where(~F.col("invalid") & ~F.col("missing") & F.col("series_id").isNotNull())
                 .select("response_id", "fetched_at", "series_id", "period_date",
                         F.col("number").alias("value")))
