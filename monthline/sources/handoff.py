@@ -67,7 +67,8 @@ def read_csv_by_header(spark: SparkSession, path: str, names: list[str], anchor:
     whether the row's file names it. A missing path gives no rows.
     """
     try:
-        lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("_file"), "value")
+        lines = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(path)
+                 .select(F.col("_metadata.file_path").alias("_file"), "value"))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             empty = _empty(spark, names)
