@@ -2,11 +2,11 @@
 
 Files may come from different writers, with columns in any order, an alias
 for the measure column and extra columns. Spark's CSV reader takes one
-header for all files and applies it by position, so files are read here as
-lines instead: every line is parsed with Spark's own CSV parser
-(``from_csv``), each file's header line is found by content, and fields are
-picked by the header's position of each wanted name. All of it stays in
-built-in expressions and runs in parallel over files and lines.
+header for all files and applies it by position, so files are read here
+without a header, as a wide row of text fields per line; each file's header
+line is found by content, and fields are picked by the header's position of
+each wanted name. Parsing stays in Spark's CSV source and the mapping in
+built-in expressions, in parallel over files and lines.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monthline.functions.columns import plain_number
-from monthline.operators.joins import broadcast_if_small
 
 # Widest hand-off line read, in fields.
 MAX_FIELDS = 32
@@ -66,9 +65,11 @@ def read_csv_by_header(spark: SparkSession, path: str, names: list[str], anchor:
     header gives NULL; with ``presence`` a boolean ``_has_<name>`` column says
     whether the row's file names it. A missing path gives no rows.
     """
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MAX_FIELDS)])
     try:
-        lines = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(path)
-                 .select(F.col("_metadata.file_path").alias("_file"), "value"))
+        lines = (spark.read.schema(schema).option("header", False).option("mode", "PERMISSIVE")
+                 .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").csv(path)
+                 .select(F.col("_metadata.file_path").alias("_file"), *schema.fieldNames()))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             empty = _empty(spark, names)
@@ -76,16 +77,14 @@ def read_csv_by_header(spark: SparkSession, path: str, names: list[str], anchor:
                 empty = empty.select(*names, *[F.lit(False).alias(f"_has_{n}") for n in names])
             return empty
         raise
-    schema = ", ".join(f"c{i} STRING" for i in range(MAX_FIELDS))
-    fields = F.from_csv("value", schema, {"mode": "PERMISSIVE"})
-    parsed = lines.where(F.length("value") > 0).select("_file", fields.alias("_f"))
-    arr = F.array(*[F.col(f"_f.c{i}") for i in range(MAX_FIELDS)])
-    parsed = parsed.select("_file", arr.alias("_a"))
+    arr = F.array(*[F.col(f"c{i}") for i in range(MAX_FIELDS)])
+    parsed = lines.select("_file", arr.alias("_a")).where(F.exists("_a", lambda v: v.isNotNull()))
     # array_contains gives NULL, not false, for an array holding NULLs.
     is_header = F.coalesce(F.array_contains("_a", anchor), F.lit(False))
     headers = parsed.where(is_header).groupBy("_file").agg(F.first("_a").alias("_h"))
     positions = headers.select("_file", *[F.array_position("_h", n).alias(f"_p_{n}") for n in names])
-    rows = parsed.where(~is_header).join(broadcast_if_small(positions), "_file", "inner")
+    # One small row per file; adaptive execution broadcasts it once its size is known.
+    rows = parsed.where(~is_header).join(positions, "_file", "inner")
     out = [F.when(F.col(f"_p_{n}") > 0, F.element_at("_a", F.col(f"_p_{n}").cast("int"))).alias(n)
            for n in names]
     if presence:
