@@ -37,10 +37,24 @@ def series_values(responses: DataFrame, series_ids: list[str] | None = None) ->
 
 def rate_table(responses: DataFrame, series_id: str = HEADLINE_SERIES) -> DataFrame:
     """The headline rate table: period_date, unemployment_rate, fetched_at."""
-    return (series_values(responses, [series_id])
+    return rate_from_values(series_values(responses, [series_id]), series_id)
+
+
+def rate_from_values(values: DataFrame, series_id: str = HEADLINE_SERIES) -> DataFrame:
+    """The headline rate table cut from the winning values of all series."""
+    return (values.where(F.col("series_id") == F.lit(series_id))
             .select("period_date", F.col("value").alias("unemployment_rate"), "fetched_at"))
 
 
+def sectors_from_values(values: DataFrame, catalog: DataFrame, headline: str = HEADLINE_SERIES) -> DataFrame:
+    """The sector table cut from the winning values of all series."""
+    sector_values = (values.where(F.col("series_id") != F.lit(headline))
+                     .withColumnRenamed("series_id", "sector_code"))
+    return (label_sectors(sector_values, catalog)
+            .select("period_date", "sector_code", "sector_name",
+                    F.col("value").alias("employment_thousands"), "fetched_at"))
+
+
 def label_sectors(values: DataFrame, catalog: DataFrame, code_col: str = "sector_code") -> DataFrame:
     """Attach the catalogue name; a code missing from the catalogue is its own name."""
     named = lookup_join(values, catalog.select(F.col("sector_code").alias(code_col), "sector_name"),

@@ -124,6 +124,20 @@ def rate_trend_forecast(spark: SparkSession, tables_dir: str, min_pairs: int = 3
                     (F.col("intercept") + F.col("slope") * F.col("_last_value")).alias("forecast")))
 
 
+def monthly_return_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker: months, mean, sample volatility and extreme monthly returns over the whole history."""
+    r = inputs.prices(spark, tables_dir)
+    return r.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.count("monthly_return").alias("n_returns"),
+        F.avg("monthly_return").alias("mean_return"),
+        F.stddev_samp("monthly_return").alias("volatility"),
+        F.min("monthly_return").alias("worst_return"),
+        F.max("monthly_return").alias("best_return"),
+        F.min("period_date").alias("first_month"),
+        F.max("period_date").alias("last_month"))
+
+
 def approx_return_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of every ticker's monthly returns."""
     r = inputs.prices(spark, tables_dir).where(F.col("monthly_return").isNotNull())

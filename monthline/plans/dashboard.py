@@ -161,13 +161,18 @@ class Monthly:
     def prices(self) -> DataFrame:
         return self._get("prices", inputs.prices)
 
+    @property
+    def statistics(self) -> DataFrame:
+        """All series' winning values, parsed once and shared by rate and sectors."""
+        return self._get("statistics", inputs.statistics)
+
     @property
     def rate(self) -> DataFrame:
-        return self._get("rate", inputs.rate)
+        return inputs.rate_of(self.statistics)
 
     @property
     def sectors(self) -> DataFrame:
-        return self._get("sectors", inputs.sectors)
+        return inputs.sectors_of(self.spark, self.dir, self.statistics)
 
     def window(self, start=None, end=None):
         """The given bounds, or the default overlap resolved to two dates."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from monthline.functions.columns import HEADLINE_SERIES
 from monthline.operators.prices import monthly_prices, usable_quotes
-from monthline.operators.series import rate_table, sector_table
+from monthline.operators.series import rate_from_values, rate_table, sector_table, sectors_from_values, series_values
 from monthline.session import work_dir
 from monthline.sources import landing
 
@@ -27,6 +27,19 @@ def sectors(spark: SparkSession, tables_dir: str, headline: str = HEADLINE_SERIE
     return sector_table(landing.responses(spark, tables_dir), landing.catalog(spark, tables_dir), headline)
 
 
+def statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Winning value of every statistics series and month (one parse of all bodies)."""
+    return series_values(landing.responses(spark, tables_dir))
+
+
+def rate_of(values: DataFrame, series_id: str = HEADLINE_SERIES) -> DataFrame:
+    return rate_from_values(values, series_id)
+
+
+def sectors_of(spark: SparkSession, tables_dir: str, values: DataFrame, headline: str = HEADLINE_SERIES) -> DataFrame:
+    return sectors_from_values(values, landing.catalog(spark, tables_dir), headline)
+
+
 def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and cut its lineage.
 

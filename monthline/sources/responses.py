@@ -37,8 +37,11 @@ BODY = T.StructType([
 def parse_bodies(responses: DataFrame) -> DataFrame:
     """Add ``parsed`` (the body as a struct) and ``malformed`` (boolean)."""
     parsed = F.from_json("body", BODY, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    return (responses
-            .withColumn("parsed", parsed)
+    # The parsed body comes out of a one-row generator, so it is a new column:
+    # filters on it stay above the parse instead of being pushed below it with
+    # the parse copied into every condition, and each body is parsed once.
+    once = responses.select("*", F.inline(F.array(F.struct(parsed.alias("parsed")))))
+    return (once
             .withColumn("malformed", F.col("parsed").isNull()
                         | F.col("parsed._corrupt_record").isNotNull()
                         | F.col("body").isNull()))
