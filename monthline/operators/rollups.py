@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from monthline.functions.columns import month_start
 from monthline.operators.timeseries import filter_window
 
+# Names of the three stored monthly tables.
+TABLE_NAMES = ("equities_monthly", "unemployment_headline", "employment_sector")
+
 
 def monthly_mean(rate: DataFrame, start=None, end=None, value_col: str = "unemployment_rate") -> DataFrame:
     """Mean rate per month (ym, the first day) over an inclusive window."""

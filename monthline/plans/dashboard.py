@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from monthline.functions.columns import month_start, pearson
 from monthline.operators.joins import lookup_join
-from monthline.operators.rollups import (common_overlap, month_bounds, monthly_mean,
+from monthline.operators.rollups import (TABLE_NAMES, common_overlap, month_bounds, monthly_mean,
                                          monthly_price_rollup, monthly_sector_mean)
 from monthline.operators.timeseries import (calendar_offset_delta, filter_window, previous_growth,
                                             rebase_to_first)
@@ -22,7 +22,6 @@ from monthline.sources import landing
 # Sector used for a fund whose sector name is not given.
 DEFAULT_SECTOR = "Factory Output"
 
-TABLE_NAMES = ("equities_monthly", "unemployment_headline", "employment_sector")
 
 
 # ---------------------------------------------------------------- operators
@@ -175,28 +174,30 @@ class Monthly:
         return inputs.sectors_of(self.spark, self.dir, self.statistics)
 
     def window(self, start=None, end=None):
-        """The given bounds, or the default overlap resolved to two dates."""
+        """The given bounds, or the default overlap resolved to two dates.
+
+        The default needs only each table's first and last month, which come
+        from plain aggregates over the landed rows; the bounds then reach the
+        scans as literal filters.
+        """
         if start is not None and end is not None:
             return start, end
-        row = default_window_of(self.prices, self.rate, self.sectors).first()
+        row = common_overlap(inputs.landed_month_bounds(self.spark, self.dir)).first()
         return (row.start_month if start is None else start), (row.end_month if end is None else end)
 
 
 def _monthly(spark, tables_dir, start, end):
-    needs_default = start is None or end is None
-    return Monthly(spark, tables_dir, materialized=needs_default)
+    return Monthly(spark, tables_dir)
 
 
 def table_month_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last month of each stored monthly table; always three rows."""
-    m = Monthly(spark, tables_dir)
-    return table_month_bounds_of(m.prices, m.rate, m.sectors)
+    return inputs.landed_month_bounds(spark, tables_dir)
 
 
 def default_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default analysis window: latest first month, earliest last month."""
-    m = Monthly(spark, tables_dir)
-    return default_window_of(m.prices, m.rate, m.sectors)
+    return common_overlap(inputs.landed_month_bounds(spark, tables_dir))
 
 
 def rate_kpi(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from monthline.functions.columns import HEADLINE_SERIES
 from monthline.operators.prices import monthly_prices, usable_quotes
+from monthline.operators.rollups import TABLE_NAMES, month_bounds
 from monthline.operators.series import rate_from_values, rate_table, sector_table, sectors_from_values, series_values
 from monthline.session import work_dir
 from monthline.sources import landing
+from monthline.sources.responses import usable_observations
 
 
 def prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,6 +42,28 @@ def sectors_of(spark: SparkSession, tables_dir: str, values: DataFrame, headline
     return sectors_from_values(values, landing.catalog(spark, tables_dir), headline)
 
 
+def landed_month_bounds(spark: SparkSession, tables_dir: str, headline: str = HEADLINE_SERIES) -> DataFrame:
+    """First and last month of each stored table, straight from the landed rows.
+
+    A month is in the price table exactly when some fetch has a usable close
+    in it, and in the rate or sector table exactly when an accepted response
+    has a usable observation for it, so plain min/max aggregates over the
+    landed rows give the same bounds without building the tables: no
+    shuffle for prices, one parse for the statistics.
+    """
+    quotes = usable_quotes(landing.quotes(spark, tables_dir)).select(F.col("trade_date").alias("period_date"))
+    obs = usable_observations(landing.responses(spark, tables_dir)).select(
+        (F.col("series_id") == F.lit(headline)).alias("_rate"), "period_date")
+    stats = obs.groupBy("_rate").agg(F.min("period_date").alias("lo"), F.max("period_date").alias("hi"))
+    rate = stats.where("_rate").select(F.col("lo").alias("period_date")).unionByName(
+        stats.where("_rate").select(F.col("hi").alias("period_date")))
+    sectors = stats.where(~F.col("_rate")).select(F.col("lo").alias("period_date")).unionByName(
+        stats.where(~F.col("_rate")).select(F.col("hi").alias("period_date")))
+    return (month_bounds(quotes, TABLE_NAMES[0])
+            .unionByName(month_bounds(rate, TABLE_NAMES[1]))
+            .unionByName(month_bounds(sectors, TABLE_NAMES[2])))
+
+
 def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and cut its lineage.
 

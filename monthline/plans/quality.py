@@ -9,7 +9,7 @@ from monthline.functions.columns import HEADLINE_SERIES, utc_year
 from monthline.operators.prices import resample_month_last
 from monthline.operators.timeseries import missing_months
 from monthline.plans import inputs
-from monthline.plans.dashboard import TABLE_NAMES
+from monthline.operators.rollups import TABLE_NAMES
 from monthline.sources import landing, responses as resp
 
 # Tolerance of the approximate distinct counts (relative standard deviation).
