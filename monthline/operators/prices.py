@@ -28,8 +28,11 @@ def resample_month_last(quotes: DataFrame, keys=("fetch_id", "ticker"), date_col
     earlier usable day; exact repeated rows count once.
     """
     keys = list(keys)
+    # Within one fetch a ticker and day carry one row content (repeats are
+    # exact copies), so the latest date alone picks the close. A primitive
+    # ordering keeps the aggregate hash-based, with map-side partial results.
     agg = [F.max(date_col).alias("last_trade_date"),
-           F.max_by(price_col, F.struct(date_col, price_col)).alias("adj_close")]
+           F.max_by(price_col, date_col).alias("adj_close")]
     if "fetched_at" in quotes.columns and "fetched_at" not in keys:
         agg.append(F.max("fetched_at").alias("fetched_at"))
     return (usable_quotes(quotes, price_col)
@@ -41,7 +44,8 @@ def period_return(monthly: DataFrame, keys=("fetch_id", "ticker"), date_col: str
                   value_col: str = "adj_close", out_col: str = "monthly_return") -> DataFrame:
     """value / previous available value within the key, minus 1; first row NULL."""
     w = Window.partitionBy(*keys).orderBy(date_col)
-    return monthly.withColumn(out_col, growth(F.col(value_col), F.lag(value_col).over(w)))
+    return (monthly.withColumn("_prev", F.lag(value_col).over(w))
+            .withColumn(out_col, growth(F.col(value_col), F.col("_prev"))).drop("_prev"))
 
 
 def newest_per_key(df: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:

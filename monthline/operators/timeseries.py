@@ -55,18 +55,21 @@ def calendar_offset_delta(df: DataFrame, keys: list[str], date_col: str, value_c
     window partitioning, hence one shuffle.
     """
     out = df
+    for months in offsets:
+        out = out.withColumn(f"_earlier_{months}", value_months_before(keys, date_col, value_col, months))
     for months, name in offsets.items():
-        earlier = value_months_before(keys, date_col, value_col, months)
+        earlier = F.col(f"_earlier_{months}")
         expr = (F.col(value_col) - earlier) if kind == "difference" else growth(F.col(value_col), earlier)
         out = out.withColumn(name, expr)
-    return out
+    return out.drop(*[f"_earlier_{m}" for m in offsets])
 
 
 def previous_growth(df: DataFrame, keys: list[str], date_col: str, value_col: str,
                     out: str) -> DataFrame:
     """value / previous available row's value - 1 within the key (gaps spanned)."""
     w = Window.partitionBy(*keys).orderBy(date_col)
-    return df.withColumn(out, growth(F.col(value_col), F.lag(value_col).over(w)))
+    return (df.withColumn("_prev", F.lag(value_col).over(w))
+            .withColumn(out, growth(F.col(value_col), F.col("_prev"))).drop("_prev"))
 
 
 def trailing_compound(df: DataFrame, keys: list[str], date_col: str, return_col: str,
@@ -79,16 +82,19 @@ def trailing_compound(df: DataFrame, keys: list[str], date_col: str, return_col:
     if n <= 0:
         return df.withColumn(out, F.lit(None).cast("double"))
     w = Window.partitionBy(*keys).orderBy(date_col).rowsBetween(-(n - 1), 0)
-    value = F.product(F.lit(1.0) + F.col(return_col)).over(w) - F.lit(1.0)
-    return df.withColumn(out, F.when(F.count(return_col).over(w) >= n, finite_or_null(value)))
+    framed = (df.withColumn("_prod", F.product(F.lit(1.0) + F.col(return_col)).over(w))
+              .withColumn("_n", F.count(return_col).over(w)))
+    value = F.col("_prod") - F.lit(1.0)
+    return framed.withColumn(out, F.when(F.col("_n") >= n, finite_or_null(value))).drop("_prod", "_n")
 
 
 def rebase_to_first(df: DataFrame, keys: list[str], date_col: str, value_col: str,
                     out: str = "indexed") -> DataFrame:
     """value / the key's first value (by date) * 100; NULL when that first value is 0."""
     w = Window.partitionBy(*keys).orderBy(date_col).rowsBetween(Window.unboundedPreceding, 0)
-    first = F.first(value_col).over(w)
-    return df.withColumn(out, finite_or_null(F.try_divide(F.col(value_col), first) * F.lit(100.0)))
+    with_first = df.withColumn("_first", F.first(value_col).over(w))
+    value = finite_or_null(F.try_divide(F.col(value_col), F.col("_first")) * F.lit(100.0))
+    return with_first.withColumn(out, value).drop("_first")
 
 
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], out: str = "rank") -> DataFrame:

@@ -75,10 +75,13 @@ def rolling_rate_correlation(spark: SparkSession, tables_dir: str, span: int = 3
     both = F.col("r").isNotNull() & F.col("rate").isNotNull()
     rows = rows.withColumn("_x", F.when(both, F.col("r"))).withColumn("_y", F.when(both, F.col("rate")))
     w = Window.partitionBy("ticker").orderBy(month_index("ym")).rangeBetween(-(span - 1), 0)
-    sxx, syy, sxy = F.regr_sxx("_y", "_x").over(w), F.regr_syy("_y", "_x").over(w), F.regr_sxy("_y", "_x").over(w)
-    n = F.regr_count("_y", "_x").over(w)
+    # Each framed sum is computed once into a column; the correlation then reads them.
+    framed = rows.select("ticker", "ym", F.regr_sxx("_y", "_x").over(w).alias("_sxx"),
+                         F.regr_syy("_y", "_x").over(w).alias("_syy"), F.regr_sxy("_y", "_x").over(w).alias("_sxy"),
+                         F.regr_count("_y", "_x").over(w).alias("_n"))
+    sxx, syy, sxy, n = F.col("_sxx"), F.col("_syy"), F.col("_sxy"), F.col("_n")
     corr = F.when((n >= min_pairs) & (sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy)))
-    return rows.select("ticker", "ym", n.cast("long").alias("n"), corr.alias("corr"))
+    return framed.select("ticker", "ym", n.cast("long").alias("n"), corr.alias("corr"))
 
 
 # Lags of the lead/lag report, in months; positive means the return leads.

@@ -182,7 +182,11 @@ class Monthly:
         """
         if start is not None and end is not None:
             return start, end
-        row = common_overlap(inputs.landed_month_bounds(self.spark, self.dir)).first()
+        if self.materialized:
+            bounds = table_month_bounds_of(self.prices, self.rate, self.sectors)
+        else:
+            bounds = inputs.landed_month_bounds(self.spark, self.dir)
+        row = common_overlap(bounds).first()
         return (row.start_month if start is None else start), (row.end_month if end is None else end)
 
 
