@@ -31,6 +31,33 @@ def filter_window(df: DataFrame, start=None, end=None, date_col: str = "period_d
     return df if start is None and end is None else df.where(cond)
 
 
+def whole_month_bounds(start=None, end=None):
+    """Widen a window to whole months: the first day of the start month, the last of the end month.
+
+    The stored price date is the month's last day while rate and sector dates
+    are its first day, so a window ending on a first day drops the last price
+    month; widened bounds keep it.
+    """
+    import datetime as dt
+    import calendar
+
+    def as_date(v):
+        return v if isinstance(v, dt.date) else dt.date.fromisoformat(str(v))
+
+    lo = None if start is None else as_date(start).replace(day=1)
+    if end is None:
+        hi = None
+    else:
+        e = as_date(end)
+        hi = e.replace(day=calendar.monthrange(e.year, e.month)[1])
+    return lo, hi
+
+
+def sort_series(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Ascending output order on the given columns, NULLs last, for presenting a result."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in columns])
+
+
 def with_month(df: DataFrame, date_col: str = "period_date", out: str = "ym") -> DataFrame:
     return df.withColumn(out, month_start(date_col))
 

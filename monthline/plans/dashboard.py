@@ -15,7 +15,8 @@ from monthline.operators.joins import lookup_join
 from monthline.operators.rollups import (TABLE_NAMES, common_overlap, month_bounds, monthly_mean,
                                          monthly_price_rollup, monthly_sector_mean)
 from monthline.operators.timeseries import (calendar_offset_delta, filter_window, previous_growth,
-                                            rebase_to_first)
+                                            rebase_to_first, whole_month_bounds)
+from monthline.operators.prices import usable_quotes
 from monthline.plans import inputs
 from monthline.sources import landing
 
@@ -173,15 +174,22 @@ class Monthly:
     def sectors(self) -> DataFrame:
         return inputs.sectors_of(self.spark, self.dir, self.statistics)
 
-    def window(self, start=None, end=None):
+    def window(self, start=None, end=None, bounds: str = "stored"):
         """The given bounds, or the default overlap resolved to two dates.
 
         The default needs only each table's first and last month, which come
         from plain aggregates over the landed rows; the bounds then reach the
-        scans as literal filters.
+        scans as literal filters. ``bounds='stored'`` compares them with the
+        stored dates as given; ``bounds='month'`` widens them to whole months
+        so a window ending on a first day keeps that month's month-end price.
         """
-        if start is not None and end is not None:
-            return start, end
+        if bounds not in ("stored", "month"):
+            raise ValueError("bounds is 'stored' or 'month'")
+        if start is None or end is None:
+            start, end = self._default(start, end)
+        return whole_month_bounds(start, end) if bounds == "month" else (start, end)
+
+    def _default(self, start, end):
         if self.materialized:
             bounds = table_month_bounds_of(self.prices, self.rate, self.sectors)
         else:
@@ -190,10 +198,6 @@ class Monthly:
         return (row.start_month if start is None else start), (row.end_month if end is None else end)
 
 
-def _monthly(spark, tables_dir, start, end):
-    return Monthly(spark, tables_dir)
-
-
 def table_month_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last month of each stored monthly table; always three rows."""
     return inputs.landed_month_bounds(spark, tables_dir)
@@ -204,62 +208,61 @@ def default_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return common_overlap(inputs.landed_month_bounds(spark, tables_dir))
 
 
-def rate_kpi(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+def rate_kpi(spark: SparkSession, tables_dir: str, start=None, end=None, bounds: str = "stored") -> DataFrame:
     """Latest rate in the window with month-on-month and year-on-year changes."""
-    m = _monthly(spark, tables_dir, start, end)
-    s, e = m.window(start, end)
+    m = Monthly(spark, tables_dir)
+    s, e = m.window(start, end, bounds)
     return rate_kpi_of(m.rate, s, e)
 
 
-def momentum_kpi(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+def momentum_kpi(spark: SparkSession, tables_dir: str, start=None, end=None, bounds: str = "stored") -> DataFrame:
     """1-, 3- and 12-month compounded return of every ticker in the window."""
-    m = _monthly(spark, tables_dir, start, end)
-    s, e = m.window(start, end)
+    m = Monthly(spark, tables_dir)
+    s, e = m.window(start, end, bounds)
     return momentum_of(m.prices, s, e)
 
 
 def sector_jobs_correlation(spark: SparkSession, tables_dir: str, start=None, end=None,
-                            default_sector: str = DEFAULT_SECTOR) -> DataFrame:
+                            default_sector: str = DEFAULT_SECTOR, bounds: str = "stored") -> DataFrame:
     """Per fund: correlation of its return with its sector's employment growth."""
-    m = _monthly(spark, tables_dir, start, end)
-    s, e = m.window(start, end)
+    m = Monthly(spark, tables_dir)
+    s, e = m.window(start, end, bounds)
     return sector_jobs_correlation_of(m.prices, m.sectors, landing.funds(spark, tables_dir), s, e,
                                       default_sector)
 
 
-def rate_vs_index(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+def rate_vs_index(spark: SparkSession, tables_dir: str, start=None, end=None, bounds: str = "stored") -> DataFrame:
     """Monthly rate beside the market index rebased to 100 in the window."""
-    m = _monthly(spark, tables_dir, start, end)
-    s, e = m.window(start, end)
+    m = Monthly(spark, tables_dir)
+    s, e = m.window(start, end, bounds)
     return rate_vs_index_of(m.prices, m.rate, inputs.resolve_index_ticker(spark, tables_dir), s, e)
 
 
 def sector_vs_ticker(spark: SparkSession, tables_dir: str, start=None, end=None,
-                     default_sector: str = DEFAULT_SECTOR) -> DataFrame:
+                     default_sector: str = DEFAULT_SECTOR, bounds: str = "stored") -> DataFrame:
     """Each fund rebased to 100 beside its sector's monthly employment."""
-    m = _monthly(spark, tables_dir, start, end)
-    s, e = m.window(start, end)
+    m = Monthly(spark, tables_dir)
+    s, e = m.window(start, end, bounds)
     return sector_vs_ticker_of(m.prices, m.sectors, landing.funds(spark, tables_dir), s, e, default_sector)
 
 
-def correlation_snapshot(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+def correlation_snapshot(spark: SparkSession, tables_dir: str, start=None, end=None, bounds: str = "stored") -> DataFrame:
     """Per fund: index and fund return correlations with the rate level."""
-    m = _monthly(spark, tables_dir, start, end)
-    s, e = m.window(start, end)
+    m = Monthly(spark, tables_dir)
+    s, e = m.window(start, end, bounds)
     return correlation_snapshot_of(m.prices, m.rate, inputs.resolve_index_ticker(spark, tables_dir), s, e)
 
 
-def nonempty_check(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+def nonempty_check(spark: SparkSession, tables_dir: str, start=None, end=None, bounds: str = "stored") -> DataFrame:
     """Row count of each monthly input in the window and whether it has rows."""
-    m = _monthly(spark, tables_dir, start, end)
-    s, e = m.window(start, end)
+    m = Monthly(spark, tables_dir)
+    s, e = m.window(start, end, bounds)
     return nonempty_of(m.prices, m.rate, m.sectors, s, e)
 
 
 def dashboard_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The market index and, per universe, the known funds with prices in display order."""
     index_ticker = inputs.resolve_index_ticker(spark, tables_dir)
-    from monthline.operators.prices import usable_quotes
     priced = usable_quotes(landing.quotes(spark, tables_dir)).select("ticker").distinct()
     known = landing.funds(spark, tables_dir).join(priced, "ticker", "left_semi")
     w = Window.partitionBy("universe_id").orderBy("position", "ticker")
@@ -269,10 +272,10 @@ def dashboard_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fund_scorecard(spark: SparkSession, tables_dir: str, start=None, end=None,
-                   default_sector: str = DEFAULT_SECTOR) -> DataFrame:
+                   default_sector: str = DEFAULT_SECTOR, bounds: str = "stored") -> DataFrame:
     """One row per known fund: momentum, sector-jobs correlation and rate correlations."""
     m = Monthly(spark, tables_dir, materialized=True)
-    s, e = m.window(start, end)
+    s, e = m.window(start, end, bounds)
     funds = landing.funds(spark, tables_dir)
     index_ticker = inputs.resolve_index_ticker(spark, tables_dir)
     mom = momentum_of(m.prices, s, e)
@@ -302,14 +305,14 @@ DOT = " · "
 
 
 def kpi_labels(spark: SparkSession, tables_dir: str, start=None, end=None,
-               default_sector: str = DEFAULT_SECTOR) -> DataFrame:
+               default_sector: str = DEFAULT_SECTOR, bounds: str = "stored") -> DataFrame:
     """Display labels for the rate card and every ticker's momentum card.
 
     Follows the dashboard's hiding rules: the 3- and 12-month figures, and a
     fund's correlation, show only when both 3- and 12-month figures exist.
     """
     m = Monthly(spark, tables_dir, materialized=True)
-    s, e = m.window(start, end)
+    s, e = m.window(start, end, bounds)
     funds = landing.funds(spark, tables_dir)
     kpi = rate_kpi_of(m.rate, s, e)
     mom = momentum_of(m.prices, s, e)

@@ -130,6 +130,19 @@ def test_momentum_and_rebase_bounds(spark, start, end, r1, r3, rebased):
     assert got == rebased
 
 
+def test_whole_month_bounds_keep_the_last_price_month(spark):
+    from monthline.operators.timeseries import whole_month_bounds
+    start, end = whole_month_bounds(D(2020, 1, 1), D(2020, 5, 1))
+    assert (start, end) == (D(2020, 1, 1), D(2020, 5, 31))
+    prices = aaa_monthly(spark)
+    [m] = momentum_of(prices, start, end).collect()
+    assert round(m.r1, 9) == 0.1 and round(m.r3, 9) == 0.089
+    window = prices.where(F.col("period_date").between(start, end))
+    got = [round(r.indexed, 9) for r in
+           rebase_to_first(window, ["ticker"], "period_date", "adj_close").orderBy("period_date").collect()]
+    assert got == [100, 110, 99, 108.9]
+
+
 def test_compound_of_minus_one_is_exactly_minus_one(spark):
     df = spark.createDataFrame([("T", D(2020, m, 1), r) for m, r in [(1, 0.5), (2, -1.0), (3, 0.2)]],
                                "ticker string, period_date date, monthly_return double")
