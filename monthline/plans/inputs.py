@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from monthline.functions.columns import HEADLINE_SERIES
 from monthline.operators.prices import monthly_prices, usable_quotes
+from monthline.operators.relational import resolve_preferred_ticker
 from monthline.operators.rollups import TABLE_NAMES, month_bounds
 from monthline.operators.series import rate_from_values, rate_table, sector_table, sectors_from_values, series_values
 from monthline.session import work_dir
@@ -75,17 +76,13 @@ def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def resolve_index_ticker(spark: SparkSession, tables_dir: str) -> str:
-    """The lowest-ranked index candidate that has any usable price.
+    """The lowest-ranked index candidate that has any usable price; fails when none has.
 
-    The candidate list is a short lookup; only its symbols are scanned, with
-    the ticker filter pushed into the Parquet read. Fails when none has data.
+    Only the candidates' symbols are scanned, with the ticker filter pushed
+    into the Parquet read.
     """
-    cands = landing.index_candidates(spark, tables_dir)
-    quotes = usable_quotes(landing.quotes(spark, tables_dir))
-    symbols = [r.ticker for r in cands.where(F.col("ticker").isNotNull()).select("ticker").distinct().collect()]
-    if symbols:
-        present = (quotes.where(F.col("ticker").isin(symbols)).select("ticker").distinct()
-                   .join(cands, "ticker").orderBy("rank", "ticker").limit(1).collect())
-        if present:
-            return present[0].ticker
-    raise RuntimeError("no market-index candidate has price data")
+    try:
+        return resolve_preferred_ticker(landing.index_candidates(spark, tables_dir),
+                                        usable_quotes(landing.quotes(spark, tables_dir)))
+    except RuntimeError:
+        raise RuntimeError("no market-index candidate has price data") from None

@@ -226,3 +226,27 @@ def test_period_return_spans_gaps_within_fetch(spark):
     got = [r.monthly_return for r in period_return(resample_month_last(quotes_df(spark, rows)))
            .orderBy("period_date").collect()]
     assert got[0] is None and abs(got[1] - 0.5) < 1e-12
+
+
+def test_relational_helpers(spark):
+    from monthline.operators import relational as rel
+    df = spark.createDataFrame([("A", "2020-01-15", "1.5", float("nan")), ("B", "2020-02-01", "n/a", 1.0),
+                                ("B", "2020-02-01", "n/a", 1.0)], "ticker string, d string, value string, x double")
+    assert rel.alias_column(df, "unemployment_rate", "value").columns[2] == "unemployment_rate"
+    assert rel.alias_column(df, "d", "value").columns == df.columns
+    assert rel.drop_null_rows(df, ["x"]).count() == 2
+    assert rel.drop_exact_duplicates(df).count() == 2
+    assert [r.value for r in rel.coerce_numeric(df, ["value"]).orderBy("ticker").collect()] == [1.5, None, None]
+    assert rel.filter_series(df, "ticker", ["B"]).count() == 2 and rel.filter_series(df, "ticker", "A").count() == 1
+    assert {r.ym for r in rel.with_month_key(df, "d").collect()} == {D(2020, 1, 1), D(2020, 2, 1)}
+    assert rel.project_columns(df, {"ticker": "t"}).columns == ["t"]
+    cands = spark.createDataFrame([(1, "^X"), (2, "B")], "rank int, ticker string")
+    assert rel.resolve_preferred_ticker(cands, df) == "B"
+    with pytest.raises(RuntimeError):
+        rel.resolve_preferred_ticker(cands.where("ticker = '^X'"), df)
+    pairs = spark.createDataFrame([(1.0, 2.0, 1.0), (2.0, 4.0, 1.0), (3.0, 7.0, 1.0)], "a double, b double, c double")
+    [row] = rel.pearson_pairwise(pairs, {"ab": ("a", "b"), "ac": ("a", "c")}).collect()
+    assert row.ab > 0.98 and row.ac is None
+    mapping = spark.createDataFrame([("A", "Energy")], "ticker string, sector_name string")
+    got = {r.ticker: r.sector_name for r in rel.ticker_sector_lookup(df.select("ticker").distinct(), mapping, "Other").collect()}
+    assert got == {"A": "Energy", "B": "Other"}
