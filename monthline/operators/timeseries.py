@@ -154,13 +154,15 @@ def missing_months(df: DataFrame, keys: list[str], date_col: str) -> DataFrame:
     return gaps.select(*keys, F.explode(seq).alias("missing_month"))
 
 
-def global_rank(df: DataFrame, order_col: str, out: str = "position", partitions: int = 8) -> DataFrame:
+def global_rank(df: DataFrame, order_col: str, out: str = "position", partitions: int | None = None) -> DataFrame:
     """1-based rank of every row in ascending ``order_col`` without a one-task window.
 
     Rows are range-partitioned by the order column, ranked inside each range,
     and shifted by the row counts of the ranges before it (one small row per
     range), so no single task holds the whole table.
     """
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(partitions, order_col).withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(order_col)))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

@@ -68,12 +68,13 @@ def null_count_by_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monotonic_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch and ticker: whether trade dates never decrease in landing order.
 
-    Landing order is the order of rows in the landed files (file, then row
-    position), recorded before any shuffle.
+    Landing order is the order of rows in the landed files: the file, then
+    the row's index inside it, read from the file metadata so it does not
+    depend on how files are split into tasks.
     """
     q = (landing.quotes(spark, tables_dir)
-         .withColumn("_file", F.input_file_name())
-         .withColumn("_pos", F.monotonically_increasing_id()))
+         .withColumn("_file", F.col("_metadata.file_path"))
+         .withColumn("_pos", F.col("_metadata.row_index")))
     w = Window.partitionBy("fetch_id", "ticker").orderBy("_file", "_pos")
     steps = q.withColumn("_prev", F.lag("trade_date").over(w))
     return steps.groupBy("fetch_id", "ticker").agg(
