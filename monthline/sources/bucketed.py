@@ -1,0 +1,60 @@
+"""A Parquet table split into hash buckets, so a merge rewrites only the buckets it touches.
+
+Rows go to ``bucket = pmod(xxhash64(keys), buckets)`` folders. A merge reads
+the touched buckets (partition pruning skips the rest), computes their new
+content and overwrites just those folders with dynamic partition overwrite.
+The cost of a small batch follows the batch, not the table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from monthline.sources.versioned import path_exists
+
+
+class BucketedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
+                 buckets: int = 64):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self.keys, self.buckets = list(keys), buckets
+
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        # Dynamic partition overwrite leaves no marker file at the root, so the
+        # folder itself is the sign that something was written.
+        return path_exists(self.spark, self.root)
+
+    def touched(self, df: DataFrame) -> list[int]:
+        """Bucket numbers holding the keys of ``df`` (at most ``buckets`` values)."""
+        return sorted(r.bucket for r in df.select(self.bucket_of().alias("bucket")).distinct().collect())
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """The whole table, or only the listed buckets."""
+        if not self.exists():
+            return self.spark.createDataFrame([], self.schema)
+        full = T.StructType(self.schema.fields + [T.StructField("bucket", T.IntegerType())])
+        df = self.spark.read.schema(full).parquet(self.root)
+        if buckets is not None:
+            df = df.where(F.col("bucket").isin(buckets))
+        return df.drop("bucket")
+
+    def write_all(self, df: DataFrame) -> None:
+        """Replace the whole table."""
+        (df.select(*self.schema.fieldNames(), self.bucket_of().alias("bucket"))
+         .write.mode("overwrite").partitionBy("bucket").parquet(self.root))
+
+    def rewrite(self, df: DataFrame) -> None:
+        """Overwrite the buckets ``df`` covers with its rows; other buckets stay.
+
+        ``df`` must hold the complete new content of every bucket it touches
+        and must not be lazily read from those same buckets (checkpoint it).
+        """
+        (df.select(*self.schema.fieldNames(), self.bucket_of().alias("bucket"))
+         .sortWithinPartitions("bucket", *self.keys)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self.root))

@@ -52,6 +52,10 @@ FILES = [
     ("c", [q(1, T1, "AAA", D(2020, 1, 31), 100.0), q(1, T1, "AAA", D(2020, 2, 28), 110.0),
            q(1, T1, "BBB", D(2020, 1, 30), 50.0)]),
     ("d", [q(3, T3, "BBB", D(2020, 2, 27), 55.0), q(3, T3, "BBB", D(2020, 3, 31), None)]),
+    # Fetch 4 is split so that the month-end day lands first and the earlier
+    # days of the same month, and the month before, land in a later file.
+    ("e", [q(4, T3, "CCC", D(2020, 3, 31), 20.0)]),
+    ("f", [q(4, T3, "CCC", D(2020, 2, 28), 10.0), q(4, T3, "CCC", D(2020, 3, 16), 19.0)]),
 ]
 
 
@@ -86,6 +90,8 @@ def test_price_refresh_equals_batch(spark, quotes_landing, files_per_trigger):
     root = tempfile.mkdtemp(prefix="refresh-")
     got = refresh_prices(spark, quotes_landing, root, initial_store(spark), files_per_trigger)
     assert normalized(got.collect()) == expected_prices(spark)
+    ccc = {r.period_date: (r.adj_close, r.monthly_return) for r in got.where("ticker = 'CCC'").collect()}
+    assert ccc[D(2020, 3, 31)][0] == 20.0 and abs(ccc[D(2020, 3, 31)][1] - 1.0) < 1e-12
 
 
 def test_price_refresh_restart_and_replay(spark, quotes_landing):
@@ -124,6 +130,7 @@ def test_late_arrivals_ordered_by_fetch_time(spark, quotes_landing):
         land(quotes_landing, name, rows, QUOTE_ARROW)
     root = tempfile.mkdtemp(prefix="late-")
     got = {r.fetch_id: r for r in late_arrivals(spark, quotes_landing, root, 1).collect()}
+    assert set(got) == {1, 2, 3, 4}
     # Fetch 1 is first in time: all its usable days are new.
     assert (got[1].rows, got[1].new_days, got[1].restated_days) == (6, 4, 0)
     # Fetch 2 restates AAA on Jan 31 (changed) and Feb 28 (changed).
