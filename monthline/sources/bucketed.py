@@ -46,6 +46,7 @@ class BucketedTable:
     def write_all(self, df: DataFrame) -> None:
         """Replace the whole table."""
         (df.select(*self.schema.fieldNames(), self.bucket_of().alias("bucket"))
+         .repartition("bucket").sortWithinPartitions("bucket", *self.keys)
          .write.mode("overwrite").partitionBy("bucket").parquet(self.root))
 
     def rewrite(self, df: DataFrame) -> None:
@@ -54,7 +55,8 @@ class BucketedTable:
         ``df`` must hold the complete new content of every bucket it touches
         and must not be lazily read from those same buckets (checkpoint it).
         """
+        # One task per bucket writes one file per bucket.
         (df.select(*self.schema.fieldNames(), self.bucket_of().alias("bucket"))
-         .sortWithinPartitions("bucket", *self.keys)
+         .repartition("bucket").sortWithinPartitions("bucket", *self.keys)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.root))
