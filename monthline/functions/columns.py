@@ -49,7 +49,7 @@ def period_to_date(year, period) -> Column:
     """Year text and a period code M01..M12 to the first day of that month."""
     year, period = _col(year), _col(period)
     ok = year.rlike(FOUR_DIGIT_YEAR) & period.rlike(MONTH_PERIOD)
-    return F.when(ok, F.make_date(year.cast("int"), F.substring(period, 2, 2).cast("int"), F.lit(1)))
+    return F.when(ok, F.make_date(year.try_cast("int"), F.substring(period, 2, 2).try_cast("int"), F.lit(1)))
 
 
 def month_start(c) -> Column:

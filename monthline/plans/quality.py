@@ -171,8 +171,8 @@ def truncated_response_report(spark: SparkSession, tables_dir: str) -> DataFrame
     """Accepted responses whose years stop short of the requested range."""
     gated = resp.accepted(landing.responses(spark, tables_dir))
     flat = resp.flatten(gated).where(F.col("year").rlike(r"^[0-9]{4}$"))
-    years = flat.groupBy("response_id").agg(F.min(F.col("year").cast("int")).alias("first_year"),
-                                            F.max(F.col("year").cast("int")).alias("last_year"))
+    years = flat.groupBy("response_id").agg(F.min(F.col("year").try_cast("int")).alias("first_year"),
+                                            F.max(F.col("year").try_cast("int")).alias("last_year"))
     base = gated.select("response_id", "start_year", "end_year", "fetched_at").join(years, "response_id", "left")
     limit = F.least(F.col("end_year"), utc_year("fetched_at")) - F.lit(1)
     return base.select("response_id", "start_year", "end_year", "first_year", "last_year",

@@ -106,7 +106,7 @@ def scan(responses: DataFrame, series_ids: list[str] | None, start_year: int,
 
     def in_range(o):
         year_ok = o["year"].rlike(FOUR_DIGIT_YEAR)
-        y = o["year"].cast("int")
+        y = o["year"].try_cast("int")
         upper = F.lit(True) if end_year is None else (y <= F.lit(end_year))
         return year_ok & (y >= F.lit(start_year)) & upper
 
