@@ -48,7 +48,8 @@ def return_correlation_matrix(spark: SparkSession, tables_dir: str, min_pairs: i
     index_pairs = (funds.where(F.col("ticker") != F.lit(index_ticker))
                    .select(F.col("ticker").alias("ticker_a"), F.lit(index_ticker).alias("ticker_b")))
     pairs = broadcast_if_small(fund_pairs.unionByName(index_pairs).distinct())
-    r = _returns(spark, tables_dir).where(F.col("monthly_return").isNotNull())
+    # Both sides of every pair read the same returns: build them once.
+    r = inputs.materialize(spark, _returns(spark, tables_dir).where(F.col("monthly_return").isNotNull()))
     ra = r.select(F.col("ticker").alias("ticker_a"), "ym", F.col("monthly_return").alias("x"))
     rb = r.select(F.col("ticker").alias("ticker_b"), "ym", F.col("monthly_return").alias("y"))
     aligned = pairs.join(ra, "ticker_a").join(rb, ["ticker_b", "ym"])
@@ -115,7 +116,8 @@ def fund_sector_yoy_alignment(spark: SparkSession, tables_dir: str,
 
 def rate_trend_forecast(spark: SparkSession, tables_dir: str, min_pairs: int = 3) -> DataFrame:
     """One-lag autoregression per statistics series and its next-month forecast."""
-    values = statistics_values(spark, tables_dir)
+    # The fit and the latest value read the same series: parse the responses once.
+    values = inputs.materialize(spark, statistics_values(spark, tables_dir))
     pairs = values.withColumn("x", value_months_before(["series_id"], "period_date", "value", 1))
     fit = ols_fit(pairs, ["series_id"], "x", "value", min_pairs)
     last = values.groupBy("series_id").agg(

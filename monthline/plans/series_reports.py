@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthline.functions.columns import HEADLINE_SERIES, month_start
+from monthline.functions.columns import month_start
 from monthline.operators import rollups
 from monthline.operators.timeseries import (calendar_offset_delta, filter_window, global_rank, head_n,
                                             previous_growth, rebase_to_first, tail_n, trailing_compound)
@@ -13,12 +13,12 @@ from monthline.plans import inputs
 
 
 def statistics_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rate and sector series as one long table: series_id, period_date, value."""
-    rate = inputs.rate(spark, tables_dir).select(
-        F.lit(HEADLINE_SERIES).alias("series_id"), "period_date", F.col("unemployment_rate").alias("value"))
-    sectors = inputs.sectors(spark, tables_dir).select(
-        F.col("sector_code").alias("series_id"), "period_date", F.col("employment_thousands").alias("value"))
-    return rate.unionByName(sectors)
+    """Rate and sector series as one long table: series_id, period_date, value.
+
+    The rate series and the sector series together are every series in the
+    accepted responses, so one parse and one newest-wins aggregate give both.
+    """
+    return inputs.statistics(spark, tables_dir).select("series_id", "period_date", "value")
 
 
 def calendar_offset_delta_report(spark: SparkSession, tables_dir: str) -> DataFrame:
