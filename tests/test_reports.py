@@ -6,7 +6,6 @@ import tempfile
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from monthline.plans import analytics, dashboard, inputs, ingest, quality
 from monthline.sources import landing
