@@ -175,3 +175,20 @@ def test_series_refresh_equals_batch(spark, files_per_trigger):
     assert values[("LFR00000001", D(2020, 1, 1))] == 3.5 and values[("E1", D(2020, 1, 1))] == 21.0
     quarantined = spark.read.parquet(os.path.join(root, "quarantine"))
     assert sorted(r.response_id for r in quarantined.collect()) == [3, 4]
+
+
+def test_series_refresh_restart_and_replay(spark):
+    from monthline.streaming.series_refresh import SeriesRefresh
+    folder = tempfile.mkdtemp(prefix="responses-")
+    catalog = spark.createDataFrame([("E1", "Energy")], landing.SERIES_CATALOG)
+    root = tempfile.mkdtemp(prefix="series-")
+    land(folder, *RESPONSES[0][:2], RESPONSE_ARROW)
+    refresh_series(spark, folder, root, catalog, 1)
+    for name, rows in RESPONSES[1:]:
+        land(folder, name, rows, RESPONSE_ARROW)
+    got = normalized(refresh_series(spark, folder, root, catalog, 1).collect())
+    fresh = normalized(refresh_series(spark, folder, tempfile.mkdtemp(prefix="series-"), catalog).collect())
+    assert got == fresh
+    job = SeriesRefresh(spark, root)
+    job.apply(spark.read.schema(landing.STAT_RESPONSES).parquet(os.path.join(folder, "r2.parquet")), 1)
+    assert normalized(job.result(catalog).collect()) == got
