@@ -159,8 +159,9 @@ def price_revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker and month, how the month-end close moved across the fetches that gave it."""
     monthly = resample_month_last(landing.quotes(spark, tables_dir))
     order = F.struct("fetched_at", "fetch_id")
+    # The resample gives one row per (fetch, ticker, month), so counting rows counts fetches.
     return monthly.groupBy("ticker", "period_date").agg(
-        F.count_distinct("fetch_id").alias("n_fetches"),
+        F.count(F.lit(1)).alias("n_fetches"),
         F.min_by("adj_close", order).alias("first_close"),
         F.max_by("adj_close", order).alias("latest_close"),
         F.min("adj_close").alias("min_close"), F.max("adj_close").alias("max_close")).withColumn(
