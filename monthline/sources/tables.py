@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def save_table(df: DataFrame, path: str, sort_keys: list[str] | None = None) -> None:
@@ -24,4 +25,5 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str,
 
 def save_report(spark: SparkSession, values: dict, path: str) -> None:
     """Store a one-row report of a job (row counts and the like) as JSON."""
-    spark.createDataFrame([values]).coalesce(1).write.mode("overwrite").json(path)
+    row = spark.range(0, 1, 1, 1).select(*[F.lit(v).alias(k) for k, v in values.items()])
+    row.write.mode("overwrite").json(path)
