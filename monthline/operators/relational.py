@@ -84,15 +84,23 @@ def known_ticker_semi_join(known: DataFrame, prices: DataFrame, order_col: str =
     return known.join(present, "ticker", "left_semi").orderBy(order_col)
 
 
+# Candidate lists up to this size become a literal In filter pushed into the scan.
+IN_LIST_LIMIT = 1000
+
+
 def resolve_preferred_ticker(candidates: DataFrame, prices: DataFrame) -> str:
     """The lowest-ranked candidate symbol with any price row; fails when none has one.
 
-    The candidate list is a short lookup (a rank and a symbol per row); only
-    its symbols are looked up in the prices, as a pushed ``In`` filter.
+    A short candidate list (a rank and a symbol per row) is looked up as a
+    pushed ``In`` filter on the prices; a longer one is joined instead.
     """
-    symbols = [r.ticker for r in candidates.select("ticker").where("ticker IS NOT NULL").distinct().collect()]
-    found = (prices.where(F.col("ticker").isin(symbols)).select("ticker").distinct()
-             .join(candidates, "ticker").orderBy("rank", "ticker").limit(1).collect()) if symbols else []
+    ranked = candidates.where("ticker IS NOT NULL").select("rank", "ticker")
+    symbols = [r.ticker for r in ranked.select("ticker").distinct().limit(IN_LIST_LIMIT + 1).collect()]
+    if len(symbols) <= IN_LIST_LIMIT:
+        present = prices.where(F.col("ticker").isin(symbols)).select("ticker").distinct()
+    else:
+        present = prices.select("ticker").distinct().join(ranked.select("ticker"), "ticker", "left_semi")
+    found = present.join(ranked, "ticker").orderBy("rank", "ticker").limit(1).collect() if symbols else []
     if not found:
         raise RuntimeError("no candidate symbol has price data")
     return found[0].ticker
