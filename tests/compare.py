@@ -39,7 +39,8 @@ def _norm(v, digits):
     if hasattr(v, "asDict"):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        # A DuckDB struct, in field order, like a Spark Row.
+        return tuple(_norm(x, digits) for x in v.values())
     return v
 
 
