@@ -23,6 +23,7 @@ def responses_df(spark, bodies):
     return spark.createDataFrame(rows, landing.STAT_RESPONSES)
 
 
+# A made-up response for the test, with repeated, missing, annual and quarterly observations.
 DIRTY = {"status": "REQUEST_SUCCEEDED", "Results": {"series": [{"seriesID": "X1", "data": [
     {"year": "2020", "period": "M03", "value": "4.4"},
     {"year": "2020", "period": "M02", "value": "3.5"},
@@ -46,6 +47,7 @@ def test_unknown_code_is_its_own_name(spark):
 
 
 def test_gate_reasons(spark):
+    # Made-up bodies for the test, deliberately truncated, empty or of the wrong shape.
     bodies = [json.dumps(DIRTY), json.dumps({**DIRTY, "status": "request_succeeded"}),
               json.dumps({"Results": {}}), '{"status":"REQUEST_SUCCEEDED","Res', "",
               json.dumps({"status": "REQUEST_SUCCEEDED", "Results": {"series": []}}), "[1, 2]"]

@@ -97,6 +97,7 @@ def test_csv_round_trip_keeps_values(spark):
 
 
 def test_rate_handoff_by_header(spark):
+    # Made-up hand-off files for the test, with junk rate text and columns in any order.
     folder = tempfile.mkdtemp(prefix="handoff-")
     with open(os.path.join(folder, "a.csv"), "w") as fh:
         fh.write("note,unemployment_rate,period_date\nx,3.5,2020-01-01\n\"y, z\",-,2020-02-01\nq,NaN,2020-03-01\n")

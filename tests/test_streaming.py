@@ -145,6 +145,7 @@ def body(series_id, values, status="REQUEST_SUCCEEDED"):
         {"year": y, "period": p, "value": v} for y, p, v in values]}]}})
 
 
+# Made-up responses for the test; response 4 is deliberately truncated JSON.
 RESPONSES = [
     ("r1", [(1, TS(2027, 1, 2, tzinfo=UTC), 2020, 2020, ["LFR00000001"],
              body("LFR00000001", [("2020", "M01", "3.5"), ("2020", "M02", "3.6")]))]),
