@@ -1,22 +1,43 @@
 """Per landed fetch: restated trading days and changed closes, kept as fetches land.
 
 Fetches land out of their fetched_at order, so whether a day is new or a
-restatement depends on fetches that may land later. Each micro-batch
-therefore stores its usable (fetch, ticker, day, close) rows and its raw row
-counts per fetch in a folder of that batch (overwritten on replay, so a
-replay never double counts); the report ranks every day's fetches by
-(fetched_at, fetch_id) over all stored rows.
+restatement depends on fetches that may land later. State is kept in two
+hash-bucketed tables:
+
+- day rows: every usable (fetch, ticker, day, close), bucketed by (ticker, day);
+- counts: per (bucket, fetch) the new, restated, changed and closed-month days.
+
+Each micro-batch adds its day rows, re-ranks only the buckets it touched by
+(fetched_at, fetch_id) within each (ticker, day), and replaces those buckets'
+counts. Raw row counts per fetch go to a folder of the batch (overwritten on
+replay). The report sums the counts table, which has at most one row per
+bucket and fetch. Re-ranking a bucket from its stored rows is idempotent, so
+a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from monthline.functions.columns import month_start, usable, utc_month_start
+from monthline.session import work_dir
+from monthline.sources.bucketed import BucketedTable
 from monthline.sources.landing import QUOTE_LANDINGS
 from monthline.streaming.common import landing_stream, run_available
 
+DAYS = T.StructType([QUOTE_LANDINGS[c] for c in ("fetch_id", "fetched_at", "ticker", "trade_date", "close")])
+COUNTS = T.StructType([
+    T.StructField("day_bucket", T.IntegerType()),
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("new_days", T.LongType()),
+    T.StructField("restated_days", T.LongType()),
+    T.StructField("changed_days", T.LongType()),
+    T.StructField("closed_month_days", T.LongType()),
+])
+COUNT_COLUMNS = ["new_days", "restated_days", "changed_days", "closed_month_days"]
+
 
 def day_rows(quotes: DataFrame) -> DataFrame:
     return (quotes.where(usable("close"))
@@ -27,38 +48,55 @@ def fetch_rows(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def report(days: DataFrame, rows: DataFrame) -> DataFrame:
-    """The late-arrival counts per fetch from stored day rows and row counts."""
-    days = days.distinct()
-    fetch_time = days.groupBy("fetch_id").agg(F.max("fetched_at").alias("_fetched_at"))
-    days = days.join(fetch_time, "fetch_id")
-    w = Window.partitionBy("ticker", "trade_date").orderBy("_fetched_at", "fetch_id")
+def day_counts(days: DataFrame, bucket) -> DataFrame:
+    """Per (bucket, fetch): days first given by that fetch, restated, changed, in closed months."""
+    w = Window.partitionBy("ticker", "trade_date").orderBy("fetched_at", "fetch_id")
     flagged = (days.withColumn("_prev_close", F.lag("close").over(w))
                .withColumn("_seen", F.row_number().over(w) > 1))
-    per_fetch = flagged.groupBy("fetch_id").agg(
+    return flagged.groupBy(bucket.alias("day_bucket"), "fetch_id").agg(
         F.count_if(~F.col("_seen")).alias("new_days"),
         F.count_if(F.col("_seen")).alias("restated_days"),
         F.count_if(F.col("_seen") & (F.col("close") != F.col("_prev_close"))).alias("changed_days"),
-        F.count_if(month_start("trade_date") < utc_month_start("_fetched_at")).alias("closed_month_days"))
+        F.count_if(month_start("trade_date") < utc_month_start("fetched_at")).alias("closed_month_days"))
+
+
+def report(counts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The late-arrival counts per fetch from the counts table and raw row counts."""
+    per_fetch = counts.groupBy("fetch_id").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
     totals = rows.groupBy("fetch_id").agg(F.sum("rows").cast("long").alias("rows"))
     out = totals.join(per_fetch, "fetch_id", "left")
-    return out.select("fetch_id", "rows", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in
-                                            ("new_days", "restated_days", "changed_days", "closed_month_days")])
+    return out.select("fetch_id", "rows", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in COUNT_COLUMNS])
+
+
+class LateArrivals:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.days = BucketedTable(spark, f"{self.root}/days", DAYS, ["ticker", "trade_date"], buckets)
+        self.counts = BucketedTable(spark, f"{self.root}/counts", COUNTS, ["day_bucket"], buckets)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        fetch_rows(batch).write.mode("overwrite").parquet(f"{self.root}/rows/batch={batch_id:08d}")
+        new = day_rows(batch).checkpoint(eager=True)
+        touched = self.days.touched(new)
+        if not touched:
+            return
+        days = self.days.read(touched).unionByName(new).distinct().checkpoint(eager=True)
+        self.days.rewrite(days)
+        fresh = day_counts(days, self.days.bucket_of())
+        fresh = fresh.checkpoint(eager=True)
+        kept = self.counts.read(self.counts.touched(fresh)).where(~F.col("day_bucket").isin(touched))
+        self.counts.rewrite(kept.unionByName(fresh).checkpoint(eager=True))
+
+    def result(self) -> DataFrame:
+        rows = self.spark.read.schema("fetch_id bigint, rows bigint").parquet(f"{self.root}/rows")
+        return report(self.counts.read(), rows.select("fetch_id", "rows"))
 
 
 def late_arrivals(spark: SparkSession, landing_path: str, root: str,
                   max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
     """Run the stream over everything landed so far; return the per-fetch report."""
-    root = root.rstrip("/")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        day_rows(batch).write.mode("overwrite").parquet(f"{root}/days/batch={batch_id:08d}")
-        fetch_rows(batch).write.mode("overwrite").parquet(f"{root}/rows/batch={batch_id:08d}")
-
+    work_dir(spark)
+    job = LateArrivals(spark, root)
     stream = landing_stream(spark, landing_path, QUOTE_LANDINGS, max_files_per_trigger, file_glob)
-    run_available(stream, f"{root}/_checkpoint", apply)
-    days = spark.read.schema(QUOTE_LANDINGS.__class__(
-        [QUOTE_LANDINGS[c] for c in ("fetch_id", "fetched_at", "ticker", "trade_date", "close")])).parquet(
-        f"{root}/days")
-    rows = spark.read.schema("fetch_id bigint, rows bigint").parquet(f"{root}/rows")
-    return report(days.drop("batch"), rows)
+    run_available(stream, f"{job.root}/_checkpoint", job.apply)
+    return job.result()

@@ -138,6 +138,11 @@ def test_late_arrivals_ordered_by_fetch_time(spark, quotes_landing):
     assert (got[3].rows, got[3].new_days, got[3].closed_month_days) == (2, 1, 1)
     rerun = {r.fetch_id: r for r in late_arrivals(spark, quotes_landing, root, 1).collect()}
     assert rerun == got
+    # Replaying the first landed file under its batch id changes nothing.
+    from monthline.streaming.late_arrivals import LateArrivals
+    job = LateArrivals(spark, root)
+    job.apply(spark.read.schema(landing.QUOTE_LANDINGS).parquet(os.path.join(quotes_landing, "a.parquet")), 0)
+    assert {r.fetch_id: r for r in job.result().collect()} == got
 
 
 def body(series_id, values, status="REQUEST_SUCCEEDED"):
