@@ -57,3 +57,8 @@ def test_window_bounds_reach_the_stored_table_scan(spark, tables, tmp_path):
     from monthline.operators.rollups import monthly_price_rollup
     plan = plan_of(monthly_price_rollup(stored, "2025-01-01", "2025-12-31"))
     assert "PushedFilters" in plan and "period_date" in plan.split("PushedFilters")[1].split("]")[0]
+
+
+def test_response_bodies_are_parsed_once(spark, tables):
+    for df in (inputs.rate(spark, tables), inputs.sectors(spark, tables)):
+        assert plan_of(df).count("from_json(") == 1
