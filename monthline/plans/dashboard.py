@@ -7,6 +7,8 @@ resolved to two dates first so that it reaches the scans as literal filters.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from monthline.operators.prices import usable_quotes
 from monthline.plans import inputs
 from monthline.sources import landing
 
+# A window no date falls in: from the last representable day to the first.
+EMPTY_WINDOW = (dt.date(9999, 12, 31), dt.date(1000, 1, 1))
+
 # Sector used for a fund whose sector name is not given.
 DEFAULT_SECTOR = "Factory Output"
 
@@ -195,6 +200,10 @@ class Monthly:
         else:
             bounds = inputs.landed_month_bounds(self.spark, self.dir)
         row = common_overlap(bounds).first()
+        if row.start_month is None:
+            # No overlap (a table is empty or the ranges are disjoint): the
+            # default window holds no month, so it selects nothing.
+            return EMPTY_WINDOW
         return (row.start_month if start is None else start), (row.end_month if end is None else end)
 
 

@@ -252,3 +252,22 @@ def test_relational_helpers(spark):
     mapping = spark.createDataFrame([("A", "Energy")], "ticker string, sector_name string")
     got = {r.ticker: r.sector_name for r in rel.ticker_sector_lookup(df.select("ticker").distinct(), mapping, "Other").collect()}
     assert got == {"A": "Energy", "B": "Other"}
+
+
+def test_no_overlap_means_an_empty_default_window(spark, tmp_path):
+    from monthline.plans import dashboard
+    folder = str(tmp_path / "tables")
+    quotes = spark.createDataFrame([(1, TS(2027, 1, 1), "^BRD", D(2020, 1, 31), None, None, None, 5.0, None)],
+                                   landing.QUOTE_LANDINGS)
+    quotes.write.parquet(f"{folder}/quote_landings.parquet")
+    # Made-up response for the test: a rate for 2010 only, so no month overlaps the prices.
+    body = json.dumps({"status": "REQUEST_SUCCEEDED", "Results": {"series": [
+        {"seriesID": "LFR00000001", "data": [{"year": "2010", "period": "M01", "value": "9.0"}]}]}})
+    responses_df(spark, [body]).write.parquet(f"{folder}/stat_responses.parquet")
+    spark.createDataFrame([], landing.SERIES_CATALOG).write.parquet(f"{folder}/series_catalog.parquet")
+    [w] = dashboard.default_window(spark, folder).collect()
+    assert (w.start_month, w.end_month) == (None, None)
+    assert dashboard.rate_kpi(spark, folder).count() == 0
+    assert dashboard.momentum_kpi(spark, folder).count() == 0
+    assert {r.input: r.rows for r in dashboard.nonempty_check(spark, folder).collect()} == {
+        "unemployment": 0, "equities": 0, "sector employment": 0}
