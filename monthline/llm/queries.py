@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthline.llm import contamination, language, lines, packing, simhash
+from monthline.llm import contamination, language, lines, packing, piecewise, quality, simhash, toxicity
 from monthline.llm.storage import stored
 
 
@@ -68,3 +68,27 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in training sequences of 1024 tokens."""
     return packing.pack_documents(documents(spark, tables_dir), tokenizer_definition())
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is good text, learned from two thirds of the labels."""
+    held_out, labels = fold(3) == 1, spark.read.parquet(f"{tables_dir}/labels.parquet")
+    docs = documents(spark, tables_dir).select("doc_id", "text", "n_chars", held_out.alias("held_out"))
+    model = quality.fit(docs, labels.where(~held_out), ("n_chars",))
+    return quality.score_quality(docs, model, ("doc_id", "held_out")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labels."""
+    held_out, labels = fold(5) == 0, spark.read.parquet(f"{tables_dir}/labels.parquet")
+    docs = documents(spark, tables_dir).select("doc_id", "text", held_out.alias("held_out"))
+    model = toxicity.fit(docs, labels.where(~held_out))
+    return toxicity.score_toxicity(docs, model, ("doc_id", "held_out")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def piecewise_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How like each document's fingerprint is to that of the same text half replaced, and to the next document's."""
+    found = piecewise.compare_neighbours(documents(spark, tables_dir))
+    return found.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+                        piecewise.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+                        piecewise.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))

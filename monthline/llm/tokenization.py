@@ -93,6 +93,10 @@ class SegmentTokenizer:
         newlines = np.searchsorted(at, begins)
         return np.delete(ids, newlines).astype(np.uint32), np.diff(np.append(newlines, len(ids))) - 1
 
+    def reaches_across(self, text: str) -> bool:
+        """Whether a special token's text or wide white space may join what lies on both sides of a border."""
+        return any(w in text for w in WIDE_SPACE) or any(t.decode() in text for t in self.special)
+
     def encode_text(self, text: bytes) -> list[int]:
         if any(s in text for s in self.special):
             return self.whole.encode(text.decode(), add_special_tokens=False).ids
