@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthline.llm import contamination, language, lines, packing, piecewise, quality, simhash, toxicity
+from monthline.llm import contamination, language, lines, packing, piecewise, quality, repeats, simhash, toxicity
 from monthline.llm.storage import stored
 
 
@@ -92,3 +92,9 @@ def piecewise_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                         piecewise.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                         piecewise.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+
+
+def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when strings of 200 bytes that recur anywhere go, and a digest of the rest."""
+    return repeats.remove_repeats(documents(spark, tables_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
