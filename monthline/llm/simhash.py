@@ -1,6 +1,6 @@
 """Near-duplicates by SimHash: fingerprints that differ in few bits.
 
-A fingerprint is embedded as the bit counts of its sixteen four-bit segments.
+A fingerprint is embedded as the bit counts of its thirty-two two-bit segments.
 The Manhattan distance of two embeddings never exceeds the number of differing
 bits, so a range join on the grid of embeddings finds every fingerprint that
 can have a partner. Those are then compared exactly, through the codes a bit
@@ -23,7 +23,7 @@ from monthline.llm.components import connected_components
 from monthline.llm.storage import stored
 from monthline.llm.text_arrays import LOWER, text_key, text_slices, with_results
 
-SEGMENTS = 16
+SEGMENTS = 32
 HASH_SEED = 42
 #: Bits of a byte, lowest first.
 BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -57,17 +57,19 @@ def signed(value: int) -> int:
     return (value + 2**63) % 2**64 - 2**63
 
 
-def embedding(code: Column) -> Column:
-    """Bit counts of the four-bit segments, packed into one long of sixteen hexadecimal digits."""
+def embedding(code: Column) -> tuple[Column, Column]:
+    """Bit counts of the two-bit segments as hexadecimal digits of two longs, sixteen each."""
     one = F.lit(0x1111111111111111)
-    return sum((F.shiftrightunsigned(code, k).bitwiseAND(one) for k in (1, 2, 3)), code.bitwiseAND(one))
+    bit = [F.shiftrightunsigned(code, k).bitwiseAND(one) for k in range(4)]
+    return bit[0] + bit[1], bit[2] + bit[3]
 
 
-def grid_steps(radius: int) -> list[int]:
-    """What to add to a packed embedding to reach each point within a Manhattan distance (3 at most)."""
-    steps = {0}
+def grid_steps(radius: int) -> list[tuple[int, int]]:
+    """What to add to an embedding to reach each point within a Manhattan distance (6 at most)."""
+    steps = {(0, 0)}
     for _ in range(radius):
-        steps |= {s + sign * (1 << 4 * k) for s in steps for k in range(SEGMENTS) for sign in (1, -1)}
+        steps |= {(a + sign * (k < 16) * (1 << 4 * (k % 16)), b + sign * (k >= 16) * (1 << 4 * (k % 16)))
+                  for a, b in steps for k in range(SEGMENTS) for sign in (1, -1)}
     return sorted(steps)
 
 
@@ -75,9 +77,12 @@ def with_partner(codes: DataFrame, max_bits: int) -> DataFrame:
     """The codes whose embedding lies within ``max_bits`` of another code's.
 
     Two such points have a grid point halfway, so both reach the same cell.
+    Cells are named by a hash: a clash only lets a code through to the exact step.
     """
-    steps = F.array(*map(F.lit, grid_steps(-(-max_bits // 2))))
-    cells = codes.select("code", F.explode(F.transform(steps, lambda s: embedding(F.col("code")) + s)).alias("cell"))
+    steps = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in grid_steps(-(-max_bits // 2))])
+    placed = codes.select("code", *(c.alias(n) for c, n in zip(embedding(F.col("code")), ("first", "second"))))
+    cells = placed.select("code", "first", "second", F.explode(steps).alias("step")).select(
+        "code", F.xxhash64(F.col("first") + F.col("step.a"), F.col("second") + F.col("step.b")).alias("cell"))
     shared = cells.groupBy("cell").agg(F.min("code").alias("least"), F.max("code").alias("most")).where("least != most")
     return cells.join(shared, "cell", "left_semi").select("code").distinct()
 
@@ -107,7 +112,8 @@ def near_duplicate_groups(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """
     codes = prints.groupBy(F.col("fingerprint").alias("code")).agg(F.min("doc_id").alias("first_id"))
     codes = stored(codes, "fingerprints")
-    roots = connected_components(close_links(with_partner(codes.select("code"), max_bits), max_bits))
+    close = stored(with_partner(codes.select("code"), max_bits), "close-fingerprints")
+    roots = connected_components(close_links(close, max_bits))
     codes = codes.join(roots, codes["code"] == roots["node"], "left").select(
         "code", "first_id", F.coalesce("root", "code").alias("group"))
     groups = codes.groupBy("group").agg(F.min("first_id").alias("component_id"))
