@@ -27,10 +27,10 @@ from pyspark.sql.types import BinaryType, LongType, StructField
 from monthline.llm.storage import stored
 from monthline.llm.text_arrays import TextSlice, mix, segment_hashes, text_key, text_slices, with_results
 
-#: Bytes of a trigger string.
-TRIGGER = 64
 #: Low bits of a trigger's sort key, which hold its place; texts can have up to 2**28 bytes.
 PLACE_BITS = 28
+#: Stands for a missing id.
+NO_ID = -(1 << 63)
 #: What is known of a phrase: all its strings recur; the same, and it stands for them in the dictionary; nothing yet.
 FULL, ENTRY, OPEN = 0, 1, 2
 
@@ -45,14 +45,17 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def parse(part: TextSlice, length: int) -> dict[str, np.ndarray]:
-    """The phrases of all rows: how many strings of ``length`` bytes begin in each, from ``start`` on."""
-    data, ends = part.data, part.offsets[1:]
+    """The phrases of all rows: how many strings of ``length`` bytes begin in each, from ``start`` on.
+
+    Triggers are half as long as those strings.
+    """
+    data, ends, width = part.data, part.offsets[1:], length // 2
     if len(data) < length:
         return {n: np.zeros(0, np.int64) for n in ("row", "start", "strings", "trigger", "content")}
-    at = np.arange(len(data) - TRIGGER + 1)
-    triggers = segment_hashes(data, at, at + TRIGGER, 3)
+    at = np.arange(len(data) - width + 1)
+    triggers = segment_hashes(data, at, at + width, 3)
     low = np.uint64(PLACE_BITS)
-    least = sliding_least(triggers >> low << low | at.astype(np.uint64), length - TRIGGER + 1)
+    least = sliding_least(triggers >> low << low | at.astype(np.uint64), length - width + 1)
     place = (least & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
     row = np.repeat(np.arange(part.rows), np.diff(part.offsets))[:len(place)]
     # Strings that would cross into the next row aren't strings of the corpus.
@@ -97,9 +100,9 @@ def phrases_with_partner(docs: DataFrame, length: int) -> DataFrame:
                     ["id", "text_key", "start", "strings", "trigger", "content"])
 
     order = ["trigger", "content", "id", "text_key", "start"]
-    parsed = docs.mapInArrow(cut, "id long, text_key long, start int, strings int, trigger long, content long")
+    parsed = docs.mapInArrow(cut, "id long, text_key int, start int, strings int, trigger long, content long")
     settled = parsed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        lambda batches: (settle(b) for b in batches if b.num_rows), "id long, text_key long, start int, strings int, kind int")
+        lambda batches: (settle(b) for b in batches if b.num_rows), "id long, text_key int, start int, strings int, kind int")
     return settled.groupBy("id", "text_key").agg(F.collect_set(F.struct("start", "strings", "kind")).alias("phrases"))
 
 
@@ -137,8 +140,8 @@ def dictionary_suffixes(marked: DataFrame, length: int) -> DataFrame:
                                               batch["text_key"].take(rows), pa.array(place.astype(np.int32))],
                                              ["suffix", "sure", "id", "text_key", "place"])
 
-    return marked.select("id", "text_key", "text", "phrases").mapInArrow(
-        work, "suffix long, sure boolean, id long, text_key long, place int")
+    return marked.mapInArrow(
+        work, "suffix long, sure boolean, id long, text_key int, place int")
 
 
 def repeated_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,14 +169,15 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     removed). All copies go, the first one too. Null texts count as empty.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), text_key().alias("text_key"),
-                        F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"))
-    phrases = stored(phrases_with_partner(texts.select("id", "text_key", "text"), length), "repeated-phrases")
+    # All steps read the same columns, so that the texts are shuffled once.
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
+                        F.shiftright(text_key(), 32).cast("int").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
+    phrases = stored(phrases_with_partner(texts, length), "repeated-phrases")
     marked = texts.join(phrases, ["id", "text_key"], "left")
     suffixes = dictionary_suffixes(marked, length)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     places = suffixes.repartition(parts, "suffix").sortWithinPartitions("suffix").mapInArrow(
-        repeated_suffixes, "id long, text_key long, place int")
+        repeated_suffixes, "id long, text_key int, place int")
     places = places.groupBy("id", "text_key").agg(F.collect_set("place").alias("places"))
 
     def cut(batch: pa.RecordBatch) -> list:
@@ -197,4 +201,5 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         return [pa.array(kept, pa.binary()), sizes, removed, spans]
 
     fields = [StructField("kept", BinaryType()), *(StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans"))]
-    return with_results(marked.join(places, ["id", "text_key"], "left"), cut, fields, ("doc_id",))
+    cuts = with_results(marked.join(places, ["id", "text_key"], "left"), cut, fields, ("id",))
+    return cuts.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), *(f.name for f in fields))
