@@ -83,6 +83,8 @@ def with_partner(codes: DataFrame, max_bits: int) -> DataFrame:
     placed = codes.select("code", *(c.alias(n) for c, n in zip(embedding(F.col("code")), ("first", "second"))))
     cells = placed.select("code", "first", "second", F.explode(steps).alias("step")).select(
         "code", F.xxhash64(F.col("first") + F.col("step.a"), F.col("second") + F.col("step.b")).alias("cell"))
+    # Dealt by cell once, for the count and for the join.
+    cells = cells.repartition("cell")
     shared = cells.groupBy("cell").agg(F.min("code").alias("least"), F.max("code").alias("most")).where("least != most")
     return cells.join(shared, "cell", "left_semi").select("code").distinct()
 
