@@ -70,16 +70,19 @@ def fit_texts(texts: pa.Array, toxic: np.ndarray, features: int = 6000, steps: i
     if not 0 < positive < len(toxic):
         # With one class there is nothing to tell apart.
         return ToxicityModel(weights, 4.0 * (2 * bool(positive) - 1))
-    row, bucket = all_ngrams(texts)
-    in_toxic, in_all = np.bincount(bucket, toxic[row], BUCKETS), np.bincount(bucket, minlength=BUCKETS)
+    in_toxic, in_all = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for part in text_slices(texts):
+        row, bucket = ngrams(part)
+        in_toxic += np.bincount(bucket, toxic[part.first + row], BUCKETS)
+        in_all += np.bincount(bucket, minlength=BUCKETS)
     p, q = (in_toxic + 1) / (positive + 2), (in_all - in_toxic + 1) / (len(toxic) - positive + 2)
     ratio = np.log(p / q)
     telling = np.abs(p - q) / np.sqrt(p * (1 - p) / positive + q * (1 - q) / (len(toxic) - positive))
     chosen = np.sort(np.argsort(-telling, kind="stable")[:features])
     column = np.full(BUCKETS, -1)
     column[chosen] = np.arange(len(chosen))
-    kept = column[bucket] >= 0
-    row, column, scale = row[kept], column[bucket[kept]], ratio[chosen]
+    row, bucket = all_ngrams(texts, column >= 0)
+    column, scale = column[bucket], ratio[chosen]
     w, b = np.zeros(len(chosen)), 0.0
     balance = np.where(toxic == 1, 0.5 / positive, 0.5 / (len(toxic) - positive))
     first, second = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
