@@ -118,10 +118,10 @@ def count_after_edits(docs: DataFrame, leaves: DataFrame, edits: DataFrame, defi
     that id. Documents without edits keep their count. Null texts are empty.
     """
     lists = edits.groupBy("doc_id").agg(F.collect_list(F.struct("start", "removed", "inserted")).alias("edits"))
+    known = leaves.dropDuplicates(["doc_id", "text_key"]).join(lists, "doc_id", "left")
     rows = docs.select("doc_id", "text", text_key().alias("text_key"))
-    leaves = leaves.dropDuplicates(["doc_id", "text_key"])
-    joined = rows.join(leaves, rows["doc_id"].eqNullSafe(leaves["doc_id"]) & (rows["text_key"] == leaves["text_key"]))
-    joined = joined.select(rows["*"], "leaf_chars", "leaf_tokens").join(lists, "doc_id", "left")
+    joined = rows.join(known, rows["doc_id"].eqNullSafe(known["doc_id"]) & (rows["text_key"] == known["text_key"]))
+    joined = joined.select(rows["doc_id"], "text", "leaf_chars", "leaf_tokens", "edits")
 
     def compute(batch: pa.RecordBatch) -> list[np.ndarray]:
         encoder, out = tokenizer(definition), []
