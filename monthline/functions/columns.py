@@ -16,12 +16,13 @@ __all__ = [
     "struct_max_by",
 ]
 
+# Patterns end in \z, as $ would also match before a final line break.
 # Text accepted as a number: optional minus, digits, optional decimal part.
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A calendar year written with four digits.
-FOUR_DIGIT_YEAR = r"^[0-9]{4}$"
+FOUR_DIGIT_YEAR = r"^[0-9]{4}\z"
 # Monthly period codes M01 to M12; M13 (annual average) and Q01-Q04 are not months.
-MONTH_PERIOD = r"^M(0[1-9]|1[0-2])$"
+MONTH_PERIOD = r"^M(0[1-9]|1[0-2])\z"
 # Series id of the headline unemployment rate in the landed responses.
 HEADLINE_SERIES = "LFR00000001"
 
@@ -83,7 +84,10 @@ def pearson(x, y, min_pairs: int = 2) -> Column:
     x, y = _col(x), _col(y)
     sxx, syy, sxy = F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x)
     value = F.try_divide(sxy, F.sqrt(sxx * syy))
-    return F.when((F.regr_count(y, x) >= min_pairs) & (sxx > 0) & (syy > 0), finite_or_null(value))
+    # Merged sums of a constant side can leave a tiny rest, its extremes can't.
+    both = x.isNotNull() & y.isNotNull()
+    varies = [F.min(F.when(both, c)) < F.max(F.when(both, c)) for c in (x, y)]
+    return F.when((F.regr_count(y, x) >= min_pairs) & varies[0] & varies[1], finite_or_null(value))
 
 
 def utc_month_start(ts) -> Column:

@@ -1,113 +1,14 @@
-"""Small relational operators over keyed monthly tables.
-
-Each is one or two built-in DataFrame calls with the table conventions of
-this package (month keys, exact-match names, NULL instead of NaN), so a job
-reads as the sequence of steps it performs.
-"""
+"""Choosing one of several symbols by what the data holds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from monthline.functions.columns import month_start, pearson, plain_number
-from monthline.operators.joins import lookup_join
-
-
-def project_columns(df: DataFrame, columns) -> DataFrame:
-    """Select, order and rename columns: a list keeps names, a dict maps old to new."""
-    if isinstance(columns, dict):
-        return df.select(*[F.col(old).alias(new) for old, new in columns.items()])
-    return df.select(*columns)
-
-
-def alias_column(df: DataFrame, canonical: str, alias: str) -> DataFrame:
-    """Rename ``alias`` to ``canonical`` only when ``canonical`` is absent."""
-    if canonical not in df.columns and alias in df.columns:
-        return df.withColumnRenamed(alias, canonical)
-    return df
-
-
-def drop_null_rows(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """Drop rows with a NULL (or NaN) in any column, or in the listed ones."""
-    return df.dropna(subset=subset)
-
-
-def drop_exact_duplicates(df: DataFrame) -> DataFrame:
-    """Remove rows equal in every column; two values for one key both survive."""
-    return df.distinct()
-
-
-def coerce_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Text columns to doubles; anything but plain decimal text becomes NULL."""
-    return df.select(*[plain_number(F.col(c).cast("string")).alias(c) if c in columns else F.col(c)
-                       for c in df.columns])
-
-
-def filter_series(df: DataFrame, column: str, values) -> DataFrame:
-    """Exact-match selection on a ticker or sector-name column (one value or a list)."""
-    if isinstance(values, (list, tuple, set)):
-        return df.where(F.col(column).isin(list(values)))
-    return df.where(F.col(column) == F.lit(values))
-
-
-def with_month_key(df: DataFrame, date_col: str = "period_date", out: str = "ym") -> DataFrame:
-    """Add the first day of the row's month; text dates are parsed first."""
-    return df.withColumn(out, month_start(F.to_date(F.col(date_col))))
-
-
-def shift_months(c, months: int):
-    """The month start ``months`` calendar months earlier (negative for later)."""
-    return F.add_months(month_start(c), -months)
-
-
-def align_on_month(left: DataFrame, right: DataFrame, on: list[str] | None = None) -> DataFrame:
-    """Inner-join two monthly tables on ``ym`` and shared keys; nothing is filled."""
-    return left.join(right, on or ["ym"], "inner")
-
-
-def label_lookup(observations: DataFrame, catalog: DataFrame, code_col: str = "sector_code") -> DataFrame:
-    """Attach the catalogue name; a code missing from the catalogue is its own name."""
-    named = lookup_join(observations, catalog.withColumnRenamed("sector_code", code_col), [code_col], "left")
-    return named.withColumn("sector_name", F.coalesce("sector_name", code_col))
-
-
-def ticker_sector_lookup(tickers: DataFrame, mapping: DataFrame, default: str) -> DataFrame:
-    """Map each ticker to its sector name, with a constant default for unmapped tickers."""
-    mapped = lookup_join(tickers, mapping.select("ticker", F.col("sector_name").alias("_mapped")), ["ticker"])
-    return mapped.withColumn("sector_name", F.coalesce("_mapped", F.lit(default))).drop("_mapped")
-
-
-def known_ticker_semi_join(known: DataFrame, prices: DataFrame, order_col: str = "position") -> DataFrame:
-    """Known tickers that have data, in list order; an empty result is an error for callers."""
-    present = prices.select("ticker").distinct()
-    return known.join(present, "ticker", "left_semi").orderBy(order_col)
-
-
-# Candidate lists up to this size become a literal In filter pushed into the scan.
-IN_LIST_LIMIT = 1000
 
 
 def resolve_preferred_ticker(candidates: DataFrame, prices: DataFrame) -> str:
-    """The lowest-ranked candidate symbol with any price row; fails when none has one.
-
-    A short candidate list (a rank and a symbol per row) is looked up as a
-    pushed ``In`` filter on the prices; a longer one is joined instead.
-    """
-    ranked = candidates.where("ticker IS NOT NULL").select("rank", "ticker")
-    symbols = [r.ticker for r in ranked.select("ticker").distinct().limit(IN_LIST_LIMIT + 1).collect()]
-    if len(symbols) <= IN_LIST_LIMIT:
-        present = prices.where(F.col("ticker").isin(symbols)).select("ticker").distinct()
-    else:
-        present = prices.select("ticker").distinct().join(ranked.select("ticker"), "ticker", "left_semi")
-    found = present.join(ranked, "ticker").orderBy("rank", "ticker").limit(1).collect() if symbols else []
+    """The lowest-ranked candidate symbol (``rank``, ``ticker``) with any price row; fails when none has one."""
+    present = prices.select("ticker").join(candidates.select("ticker").distinct(), "ticker", "left_semi").distinct()
+    found = candidates.join(present, "ticker").orderBy("rank", "ticker").limit(1).collect()
     if not found:
         raise RuntimeError("no candidate symbol has price data")
     return found[0].ticker
-
-
-def pearson_pairwise(df: DataFrame, pairs: dict[str, tuple[str, str]], keys: list[str] | None = None,
-                     min_pairs: int = 2) -> DataFrame:
-    """Several guarded correlations in one pass, each over its own non-null pairs."""
-    aggs = [pearson(x, y, min_pairs).alias(name) for name, (x, y) in pairs.items()]
-    return df.groupBy(*(keys or [])).agg(*aggs)

@@ -53,15 +53,6 @@ def whole_month_bounds(start=None, end=None):
     return lo, hi
 
 
-def sort_series(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Ascending output order on the given columns, NULLs last, for presenting a result."""
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in columns])
-
-
-def with_month(df: DataFrame, date_col: str = "period_date", out: str = "ym") -> DataFrame:
-    return df.withColumn(out, month_start(date_col))
-
-
 def value_months_before(keys: list[str], date_col: str, value_col: str, months: int) -> Column:
     """The same series' value exactly ``months`` calendar months earlier, else NULL.
 

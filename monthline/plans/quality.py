@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthline.functions.columns import HEADLINE_SERIES, utc_year
+from monthline.functions.columns import FOUR_DIGIT_YEAR, HEADLINE_SERIES, utc_year
 from monthline.operators.prices import resample_month_last
 from monthline.operators.timeseries import missing_months
 from monthline.plans import inputs
@@ -20,7 +20,8 @@ def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count, column count and column names of every landed and stored table."""
     out = None
     for name in landing.SCHEMAS:
-        df = landing.read_table(spark, tables_dir, name)
+        # The files' own schema, so that an added or missing column shows.
+        df = spark.read.parquet(f"{tables_dir}/{name}.parquet")
         one = df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), "rows", F.lit(len(df.columns)).alias("columns"),
             F.array(*[F.lit(c) for c in df.columns]).alias("column_names"))
@@ -57,7 +58,8 @@ def null_count_by_series(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("monthly_return").isNull()).alias("null_returns"),
         F.min_by(F.col("monthly_return").isNull(), "period_date").alias("first_month_null"))
     per = per.withColumn("as_expected", (F.col("null_returns") == 1) & F.col("first_month_null"))
-    total = per.agg(F.sum("rows").alias("rows"), F.sum("null_returns").alias("null_returns")).select(
+    total = per.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+                    F.coalesce(F.sum("null_returns"), F.lit(0)).alias("null_returns")).select(
         F.lit(None).cast("string").alias("ticker"), "rows", "null_returns",
         F.lit(None).cast("boolean").alias("first_month_null"), F.lit(None).cast("boolean").alias("as_expected"))
     return per.select("ticker", "rows", "null_returns", "first_month_null", "as_expected").unionByName(
@@ -171,7 +173,7 @@ def price_revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def truncated_response_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted responses whose years stop short of the requested range."""
     gated = resp.accepted(landing.responses(spark, tables_dir))
-    flat = resp.flatten(gated).where(F.col("year").rlike(r"^[0-9]{4}$"))
+    flat = resp.flatten(gated).where(F.col("year").rlike(FOUR_DIGIT_YEAR))
     years = flat.groupBy("response_id").agg(F.min(F.col("year").try_cast("int")).alias("first_year"),
                                             F.max(F.col("year").try_cast("int")).alias("last_year"))
     base = gated.select("response_id", "start_year", "end_year", "fetched_at").join(years, "response_id", "left")

@@ -1,19 +1,24 @@
 """A Parquet table split into hash buckets, so a merge rewrites only the buckets it touches.
 
 Rows go to ``bucket = pmod(xxhash64(keys), buckets)`` folders. A merge reads
-the touched buckets (partition pruning skips the rest), computes their new
-content and overwrites just those folders with dynamic partition overwrite.
-The cost of a small batch follows the batch, not the table.
+the touched buckets, writes their new content to a new folder and then adds
+one file to a commit log that names the folder of each bucket. Nothing is
+overwritten: a job stopped at any moment leaves the last logged state.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monthline.sources.versioned import path_exists
 
+LOG_SCHEMA = "bucket int, folder string, commit long"
+
 
 class BucketedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
@@ -24,10 +29,17 @@ class BucketedTable:
     def bucket_of(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
+    def _folders(self) -> dict[int, str]:
+        """The folder that holds each bucket now; buckets without rows may be missing."""
+        if not path_exists(self.spark, f"{self.root}/_log"):
+            return {}
+        log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log")
+        latest = log.groupBy("bucket").agg(F.max_by("folder", "commit").alias("folder"), F.max("commit").alias("commit"))
+        return {r.bucket: r.folder for r in latest.collect()}
+
     def exists(self) -> bool:
-        # Dynamic partition overwrite leaves no marker file at the root, so the
-        # folder itself is the sign that something was written.
-        return path_exists(self.spark, self.root)
+        """Whether a first state was written in full."""
+        return bool(self._folders())
 
     def touched(self, df: DataFrame) -> list[int]:
         """Bucket numbers holding the keys of ``df`` (at most ``buckets`` values)."""
@@ -35,28 +47,33 @@ class BucketedTable:
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
         """The whole table, or only the listed buckets."""
-        if not self.exists():
+        paths = [f"{self.root}/{folder}/bucket={bucket}" for bucket, folder in self._folders().items()
+                 if buckets is None or bucket in buckets]
+        paths = [p for p in paths if path_exists(self.spark, p)]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        full = T.StructType(self.schema.fields + [T.StructField("bucket", T.IntegerType())])
-        df = self.spark.read.schema(full).parquet(self.root)
-        if buckets is not None:
-            df = df.where(F.col("bucket").isin(buckets))
-        return df.drop("bucket")
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def write_all(self, df: DataFrame) -> None:
         """Replace the whole table."""
-        (df.select(*self.schema.fieldNames(), self.bucket_of().alias("bucket"))
-         .repartition("bucket").sortWithinPartitions("bucket", *self.keys)
-         .write.mode("overwrite").partitionBy("bucket").parquet(self.root))
+        self._publish(df, list(range(self.buckets)))
 
     def rewrite(self, df: DataFrame) -> None:
-        """Overwrite the buckets ``df`` covers with its rows; other buckets stay.
+        """Replace the buckets ``df`` covers with its rows; other buckets stay.
 
-        ``df`` must hold the complete new content of every bucket it touches
-        and must not be lazily read from those same buckets (checkpoint it).
+        ``df`` must hold the complete new content of every bucket it touches.
         """
-        # One task per bucket writes one file per bucket.
+        self._publish(df, None)
+
+    def _publish(self, df: DataFrame, buckets: list[int] | None) -> None:
+        folder = f"data-{uuid.uuid4().hex[:12]}"
         (df.select(*self.schema.fieldNames(), self.bucket_of().alias("bucket"))
          .repartition("bucket").sortWithinPartitions("bucket", *self.keys)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.root))
+         .write.partitionBy("bucket").parquet(f"{self.root}/{folder}"))
+        if buckets is None:
+            buckets = [b for b in range(self.buckets) if path_exists(self.spark, f"{self.root}/{folder}/bucket={b}")]
+        # The state changes when this one file appears.
+        rows = self.spark.range(0, 1, 1, 1).select(
+            F.explode(F.array(*map(F.lit, buckets)).cast("array<int>")).alias("bucket"), F.lit(folder).alias("folder"),
+            F.lit(time.time_ns()).alias("commit"))
+        rows.write.mode("append").json(f"{self.root}/_log")

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from monthline.functions.columns import plain_number
 
-# Widest hand-off line read, in fields.
-MAX_FIELDS = 32
+# Text keeps its blanks, quotes and line breaks.
+CSV_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 # Instants are written with microseconds and an offset so they read back unchanged.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -30,7 +30,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     Every part file starts with one header line and has no index column.
     """
-    (df.write.mode("overwrite").option("header", True)
+    (df.write.mode("overwrite").option("header", True).options(**CSV_TEXT)
      .option("timestampFormat", TIMESTAMP_FORMAT).option("dateFormat", DATE_FORMAT)
      .csv(path))
 
@@ -65,10 +65,13 @@ def read_csv_by_header(spark: SparkSession, path: str, names: list[str], anchor:
     header gives NULL; with ``presence`` a boolean ``_has_<name>`` column says
     whether the row's file names it. A missing path gives no rows.
     """
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MAX_FIELDS)])
     try:
+        # No line has more fields than the one with the most commas.
+        raw = spark.read.option("recursiveFileLookup", True).text(path)
+        width = raw.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+        schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
         lines = (spark.read.schema(schema).option("header", False).option("mode", "PERMISSIVE")
-                 .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").csv(path)
+                 .options(**CSV_TEXT).option("multiLine", True).option("recursiveFileLookup", True).csv(path)
                  .select(F.col("_metadata.file_path").alias("_file"), *schema.fieldNames()))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
@@ -77,7 +80,7 @@ def read_csv_by_header(spark: SparkSession, path: str, names: list[str], anchor:
                 empty = empty.select(*names, *[F.lit(False).alias(f"_has_{n}") for n in names])
             return empty
         raise
-    arr = F.array(*[F.col(f"c{i}") for i in range(MAX_FIELDS)])
+    arr = F.array(*[F.col(f"c{i}") for i in range(width)])
     parsed = lines.select("_file", arr.alias("_a")).where(F.exists("_a", lambda v: v.isNotNull()))
     # array_contains gives NULL, not false, for an array holding NULLs.
     is_header = F.coalesce(F.array_contains("_a", anchor), F.lit(False))

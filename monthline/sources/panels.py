@@ -20,9 +20,11 @@ def wide_to_long(panel: DataFrame, ids: list[str], field: str = "Close", ticker:
     """
     dtype = panel.schema[field].dataType
     if isinstance(dtype, T.StructType):
-        names = [f.name for f in dtype.fields]
-        flat = panel.select(*ids, *[F.col(f"`{field}`.`{n}`").cast("double").alias(n) for n in names])
-        long = flat.unpivot(ids, names, "ticker", "close")
+        # Fields are renamed by position: a ticker may hold a dot or differ from another only by case.
+        places = T.StructType([T.StructField(f"c{i}", T.DoubleType()) for i in range(len(dtype))])
+        cells = panel.select(*ids, F.col(f"`{field}`").cast(places).alias("cells"))
+        long = cells.select(*ids, F.inline(F.array(*[
+            F.struct(F.lit(f.name).alias("ticker"), F.col(f"cells.c{i}").alias("close")) for i, f in enumerate(dtype.fields)])))
     else:
         if ticker is None:
             raise ValueError("a flat panel needs the ticker it holds")

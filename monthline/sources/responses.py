@@ -1,8 +1,8 @@
 """Statistics-API responses: status gate, nested scan and flattening.
 
-Each landed row holds one raw JSON body. It is parsed once with a declared
-nested schema; bodies that are empty, truncated or not a JSON object land in
-the corrupt-record field and are rejected as malformed.
+Each landed row holds one raw JSON body. Whether it is one complete JSON
+object is judged apart from its content, which is parsed with a declared
+nested schema: a part of another shape just yields no series.
 """
 
 from __future__ import annotations
@@ -30,21 +30,20 @@ SERIES_ENTRY = T.StructType([
 BODY = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("Results", T.StructType([T.StructField("series", T.ArrayType(SERIES_ENTRY))])),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
     """Add ``parsed`` (the body as a struct) and ``malformed`` (boolean)."""
-    parsed = F.from_json("body", BODY, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    parsed = F.from_json("body", BODY)
+    # In brackets, text after the object breaks the array and a second object makes it longer.
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))), "$", "array<variant>")
+    single = F.col("body").rlike(r"^\s*\{") & (F.size(items) == 1)
     # The parsed body comes out of a one-row generator, so it is a new column:
     # filters on it stay above the parse instead of being pushed below it with
     # the parse copied into every condition, and each body is parsed once.
-    once = responses.select("*", F.inline(F.array(F.struct(parsed.alias("parsed")))))
-    return (once
-            .withColumn("malformed", F.col("parsed").isNull()
-                        | F.col("parsed._corrupt_record").isNotNull()
-                        | F.col("body").isNull()))
+    once = responses.select("*", F.inline(F.array(F.struct(parsed.alias("parsed"), single.alias("single")))))
+    return once.withColumn("malformed", ~F.coalesce("single", F.lit(False))).drop("single")
 
 
 def gate(responses: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from monthline.functions.columns import pearson
 from monthline.operators.prices import monthly_prices, period_return, resample_month_last
+from monthline.operators.relational import resolve_preferred_ticker
 from monthline.operators.rollups import common_overlap, month_bounds
 from monthline.operators.series import rate_table, sector_table
 from monthline.operators.timeseries import calendar_offset_delta, missing_months, trailing_compound
@@ -230,28 +232,30 @@ def test_period_return_spans_gaps_within_fetch(spark):
     assert got[0] is None and abs(got[1] - 0.5) < 1e-12
 
 
-def test_relational_helpers(spark):
-    from monthline.operators import relational as rel
-    df = spark.createDataFrame([("A", "2020-01-15", "1.5", float("nan")), ("B", "2020-02-01", "n/a", 1.0),
-                                ("B", "2020-02-01", "n/a", 1.0)], "ticker string, d string, value string, x double")
-    assert rel.alias_column(df, "unemployment_rate", "value").columns[2] == "unemployment_rate"
-    assert rel.alias_column(df, "d", "value").columns == df.columns
-    assert rel.drop_null_rows(df, ["x"]).count() == 2
-    assert rel.drop_exact_duplicates(df).count() == 2
-    assert [r.value for r in rel.coerce_numeric(df, ["value"]).orderBy("ticker").collect()] == [1.5, None, None]
-    assert rel.filter_series(df, "ticker", ["B"]).count() == 2 and rel.filter_series(df, "ticker", "A").count() == 1
-    assert {r.ym for r in rel.with_month_key(df, "d").collect()} == {D(2020, 1, 1), D(2020, 2, 1)}
-    assert rel.project_columns(df, {"ticker": "t"}).columns == ["t"]
-    cands = spark.createDataFrame([(1, "^X"), (2, "B")], "rank int, ticker string")
-    assert rel.resolve_preferred_ticker(cands, df) == "B"
+def test_preferred_ticker_has_prices(spark):
+    prices = spark.createDataFrame([("A",), ("B",), ("B",)], "ticker string")
+    candidates = spark.createDataFrame([(1, "^X"), (2, "B"), (3, "A"), (0, None)], "rank int, ticker string")
+    assert resolve_preferred_ticker(candidates, prices) == "B"
     with pytest.raises(RuntimeError):
-        rel.resolve_preferred_ticker(cands.where("ticker = '^X'"), df)
-    pairs = spark.createDataFrame([(1.0, 2.0, 1.0), (2.0, 4.0, 1.0), (3.0, 7.0, 1.0)], "a double, b double, c double")
-    [row] = rel.pearson_pairwise(pairs, {"ab": ("a", "b"), "ac": ("a", "c")}).collect()
-    assert row.ab > 0.98 and row.ac is None
-    mapping = spark.createDataFrame([("A", "Energy")], "ticker string, sector_name string")
-    got = {r.ticker: r.sector_name for r in rel.ticker_sector_lookup(df.select("ticker").distinct(), mapping, "Other").collect()}
-    assert got == {"A": "Energy", "B": "Other"}
+        resolve_preferred_ticker(candidates.where("ticker = '^X'"), prices)
+
+
+@pytest.mark.parametrize("value", [0.1, 1 / 3, 3.7, 1e6 + 0.1])
+def test_a_constant_side_has_no_correlation(spark, value):
+    df = spark.range(0, 997, 1, 7).select(F.lit(value).alias("x"), (F.col("id") * 0.37).alias("y"))
+    assert df.agg(pearson("x", "y").alias("c")).first().c is None
+
+
+@pytest.mark.parametrize("body, reason", [
+    ('{"status":"REQUEST_SUCCEEDED"} more', "malformed"), ('{"status":"REQUEST_SUCCEEDED"}{}', "malformed"),
+    ('{"status":"REQUEST_SUCCEEDED"},{}', "malformed"), ("{'status':'REQUEST_SUCCEEDED'}", "malformed"),
+    ('{"status":"REQUEST_SUCCEEDED","x":NaN}', "malformed"), ('[{"status":"REQUEST_SUCCEEDED"}]', "malformed"),
+    ("", "malformed"), (None, "malformed"), ('{"status":"REQUEST_SUCCEEDED","Results":[]}', None),
+    ('{"status":"REQUEST_SUCCEEDED","Results":"none"}', None), ('{"status":"FAILED","Results":[]}', "status"), ("{}", "status")])
+def test_bodies_are_judged_apart_from_their_content(spark, body, reason):
+    # Made-up bodies for the test, most of them broken on purpose.
+    [row] = status_report(responses_df(spark, [body])).collect()
+    assert (row.reason, row.accepted) == (reason, reason is None)
 
 
 def test_no_overlap_means_an_empty_default_window(spark, tmp_path):

@@ -84,6 +84,8 @@ def test_versioned_table_commits_and_remembers_batches(spark):
 
 def test_csv_round_trip_keeps_values(spark):
     rows = [(D(2020, 1, 31), "A,1", 1.0 / 3.0, None, TS(2027, 1, 2, 3, 4, 5, 678901)),
+            (D(2020, 1, 31), " AB ", 4.5e-4, 1.2e7, TS(2027, 1, 2)),
+            (D(2020, 1, 31), 'line\nbreak "quoted" \\', 2.0, None, TS(2027, 1, 2)),
             (D(2020, 2, 29), "^B", 1e-300, -0.25, TS(2027, 1, 2))]
     df = spark.createDataFrame(rows, PRICE_SCHEMA)
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "prices.csv")
@@ -96,6 +98,19 @@ def test_csv_round_trip_keeps_values(spark):
         assert fh.readline().strip() == "period_date,ticker,adj_close,monthly_return,fetched_at"
 
 
+def test_wide_handoff_and_small_returns_load(spark):
+    root = tempfile.mkdtemp(prefix="wide-")
+    names = [f"extra{i}" for i in range(40)] + ["period_date", "ticker", "adj_close", "monthly_return"]
+    with open(f"{root}/equities_monthly.csv", "w") as fh:
+        fh.write(",".join(names) + "\n" + "," * 40 + "2020-01-31,A,1.5,4.5E-4\n")
+    stores = {t: VersionedTable(spark, f"{root}/{t}", PRICE_SCHEMA) for t in LOAD_SPECS}
+    stores["equities_monthly"].commit(spark.createDataFrame([(D(2020, 1, 31), "A", 9.0, 0.1, TS(2027, 1, 1))], PRICE_SCHEMA))
+    [report] = load_handoffs(spark, root, stores).collect()
+    assert (report.rows_updated, report.rows_after) == (1, 1)
+    [row] = stores["equities_monthly"].read().collect()
+    assert (row.adj_close, row.monthly_return) == (1.5, 4.5e-4)
+
+
 def test_rate_handoff_by_header(spark):
     # Made-up hand-off files for the test, with junk rate text and columns in any order.
     folder = tempfile.mkdtemp(prefix="handoff-")
@@ -126,8 +141,7 @@ def test_load_handoffs_reports_and_fails_on_duplicates(spark):
         [(D(2020, 1, 31), "A", 9.0, 0.1, TS(2027, 1, 1)), (D(2019, 12, 31), "Z", 1.0, None, TS(2027, 1, 1))],
         PRICE_SCHEMA))
     report = {r.table: tuple(r)[1:] for r in load_handoffs(spark, f"{root}/h", stores).collect()}
-    assert report == {"equities_monthly": (2, 0, 1, 1, 3), "unemployment_headline": (1, 0, 1, 0, 1),
-                      "employment_sector": (0, 0, 0, 0, 0)}
+    assert report == {"equities_monthly": (2, 0, 1, 1, 3), "unemployment_headline": (1, 0, 1, 0, 1)}
     dup = prices.unionByName(prices)
     write_csv(dup, f"{root}/h/equities_monthly.csv")
     before = stores["equities_monthly"].current_version()
@@ -146,6 +160,9 @@ def test_wide_panel_to_long(spark):
         "Open struct<AAA:double,`^B`:double>, Volume struct<AAA:bigint,`^B`:bigint>")
     got = sorted(tuple(r) for r in wide_to_long(panel, ["fetch_id", "trade_date"]).collect())
     assert got == [(1, D(2020, 1, 2), "AAA", 1.0), (1, D(2020, 1, 3), "^B", 3.0)]
+    names = spark.createDataFrame([(1, D(2020, 1, 2), (1.0, 2.0, 3.0))],
+                                  "fetch_id bigint, trade_date date, Close struct<`BRK.B`:double,ABC:double,abc:double>")
+    assert sorted(r.ticker for r in wide_to_long(names, ["fetch_id", "trade_date"]).collect()) == ["ABC", "BRK.B", "abc"]
     flat = spark.createDataFrame([(1, D(2020, 1, 2), 5.0, 4.0, 7)],
                                  "fetch_id bigint, trade_date date, Close double, Open double, Volume bigint")
     assert [tuple(r) for r in wide_to_long(flat, ["fetch_id", "trade_date"], ticker="ONE").collect()] == \
