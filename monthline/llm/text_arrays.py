@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 
 class TextSlice(NamedTuple):
@@ -85,7 +85,11 @@ def _byte_values(seed: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(0, 1 << 64, 256, np.uint64)
 
 
-@lru_cache(maxsize=8)
+#: Odd, so that it has an inverse modulo 2**64.
+BASE = 0x9E3779B97F4A7C15
+
+
+@lru_cache(maxsize=4)
 def _powers(base: int, bits: int) -> np.ndarray:
     out = np.full(1 << bits, base, np.uint64)
     out[0] = 1
@@ -98,11 +102,10 @@ def segment_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed:
     Polynomial in an odd base modulo 2**64 over random byte values, from one
     running sum: the inverse of the base shifts each segment to the origin.
     """
-    base = (0x9E3779B97F4A7C15 + 0x2545F4914F6CDD1A * seed) % (1 << 64) | 5
-    bits = max(20, int(len(data)).bit_length())
+    bits = max(SLICE_BYTES.bit_length(), len(data).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values(seed)[data] * _powers(base, bits)[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(pow(base, -1, 1 << 64), bits)[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum(_byte_values(seed)[data] * _powers(BASE, bits)[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(pow(BASE, -1, 1 << 64), bits)[starts] + (ends - starts).astype(np.uint64))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from monthline.llm.text_arrays import TextSlice, byte_class, segment_hashes
 #: How the tokenizer splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Ids kept for segments met before; beyond them the table starts anew.
-REMEMBERED_IDS = 1 << 23
+REMEMBERED_IDS = 1 << 22
 SPACE = byte_class((0x09, 0x0D), (0x20, 0x20))
 #: First bytes of white space beyond ASCII; a text that holds any is one segment.
 WIDE_SPACE = ["\x85", "\xa0", " ", *map(chr, range(0x2000, 0x200B)), " ", " ", " ", " ", "　"]
