@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthline.functions.columns import HEADLINE_SERIES, struct_max_by
-from monthline.operators.joins import lookup_join
 from monthline.sources.responses import usable_observations
 
 SERIES_VALUE_COLUMNS = ["series_id", "period_date", "value", "fetched_at", "response_id"]
@@ -57,8 +56,7 @@ def sectors_from_values(values: DataFrame, catalog: DataFrame, headline: str = H
 
 def label_sectors(values: DataFrame, catalog: DataFrame, code_col: str = "sector_code") -> DataFrame:
     """Attach the catalogue name; a code missing from the catalogue is its own name."""
-    named = lookup_join(values, catalog.select(F.col("sector_code").alias(code_col), "sector_name"),
-                        [code_col], how="left")
+    named = values.join(catalog.select(F.col("sector_code").alias(code_col), "sector_name"), code_col, "left")
     return named.withColumn("sector_name", F.coalesce("sector_name", code_col))
 
 

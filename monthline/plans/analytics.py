@@ -1,8 +1,7 @@
 """Cross-series analytics: return correlations, lead/lag, rolling windows, forecasts.
 
-All series are handled in one job each. Monthly rate figures are one row per
-month, so joining them to every ticker's rows is a small-side join that
-adaptive execution broadcasts; fund pairs are limited to funds of one
+All series are handled in one job each. Rate figures are one row per calendar
+month, twelve a year at any scale, so they are broadcast to the returns; fund pairs are limited to funds of one
 universe, at most ten display positions, so pair rows grow linearly with
 the number of funds.
 """
@@ -12,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthline.functions.columns import HEADLINE_SERIES, month_index, month_start
+from monthline.functions.columns import HEADLINE_SERIES, month_index, month_start, pearson
 from monthline.operators.correlation import ols_fit, pair_stats
-from monthline.operators.joins import broadcast_if_small
 from monthline.operators.rollups import monthly_sector_mean
 from monthline.operators.timeseries import calendar_offset_delta, trailing_compound, value_months_before
 from monthline.plans import inputs
@@ -47,7 +45,7 @@ def return_correlation_matrix(spark: SparkSession, tables_dir: str, min_pairs: i
                   .select(F.col("a.ticker").alias("ticker_a"), F.col("b.ticker").alias("ticker_b")))
     index_pairs = (funds.where(F.col("ticker") != F.lit(index_ticker))
                    .select(F.col("ticker").alias("ticker_a"), F.lit(index_ticker).alias("ticker_b")))
-    pairs = broadcast_if_small(fund_pairs.unionByName(index_pairs).distinct())
+    pairs = fund_pairs.unionByName(index_pairs).distinct()
     # Both sides of every pair read the same returns: build them once.
     r = inputs.materialize(spark, _returns(spark, tables_dir).where(F.col("monthly_return").isNotNull()))
     ra = r.select(F.col("ticker").alias("ticker_a"), "ym", F.col("monthly_return").alias("x"))
@@ -61,7 +59,7 @@ def return_correlation_matrix(spark: SparkSession, tables_dir: str, min_pairs: i
 def rate_change_correlation(spark: SparkSession, tables_dir: str, min_pairs: int = 3) -> DataFrame:
     """Per ticker: correlation of its monthly return with the rate's monthly change."""
     changes = _rate_changes(spark, tables_dir).select("ym", "delta_1m")
-    joined = _returns(spark, tables_dir).join(changes, "ym", "left")
+    joined = _returns(spark, tables_dir).join(F.broadcast(changes), "ym", "left")
     return pair_stats(joined, ["ticker"], "monthly_return", "delta_1m", min_pairs)
 
 
@@ -72,7 +70,7 @@ def rolling_rate_correlation(spark: SparkSession, tables_dir: str, span: int = 3
                                                  F.col("unemployment_rate").alias("rate"))
     rows = (_returns(spark, tables_dir)
             .groupBy("ticker", "ym").agg(F.avg("monthly_return").alias("r"))
-            .join(rate, "ym", "left"))
+            .join(F.broadcast(rate), "ym", "left"))
     both = F.col("r").isNotNull() & F.col("rate").isNotNull()
     rows = rows.withColumn("_x", F.when(both, F.col("r"))).withColumn("_y", F.when(both, F.col("rate")))
     w = Window.partitionBy("ticker").orderBy(month_index("ym")).rangeBetween(-(span - 1), 0)
@@ -91,19 +89,30 @@ LAGS = list(range(-6, 7))
 
 def lead_lag_correlation(spark: SparkSession, tables_dir: str, min_pairs: int = 3) -> DataFrame:
     """Per ticker and lag -6..6: return vs the rate's monthly change that many months later."""
-    changes = _rate_changes(spark, tables_dir).select(F.col("ym").alias("target"), "delta_1m")
-    lagged = (_returns(spark, tables_dir)
-              .withColumn("lag", F.explode(F.array(*[F.lit(k) for k in LAGS])))
-              .withColumn("target", F.add_months("ym", F.col("lag"))))
-    joined = lagged.join(changes, "target", "left")
-    return pair_stats(joined, ["ticker", "lag"], "monthly_return", "delta_1m", min_pairs).select(
-        "ticker", F.col("lag").cast("int"), "n", "corr")
+    changes = _rate_changes(spark, tables_dir).select(
+        F.explode(F.array(*[F.lit(k) for k in LAGS])).alias("lag"), F.col("ym").alias("changed"), "delta_1m")
+    # Beside each month, the changes that come up to six months before and after it.
+    around = changes.groupBy(F.add_months("changed", -F.col("lag")).alias("ym")).agg(
+        *[F.max(F.when(F.col("lag") == k, F.col("delta_1m"))).alias(f"delta_{k}") for k in LAGS])
+    joined = _returns(spark, tables_dir).join(F.broadcast(around), "ym", "left")
+    figures = [F.struct(F.lit(k).alias("lag"), F.regr_count(f"delta_{k}", "monthly_return").cast("long").alias("n"),
+                        pearson("monthly_return", f"delta_{k}", min_pairs).alias("corr")) for k in LAGS]
+    return joined.groupBy("ticker").agg(F.array(*figures).alias("figures")).select("ticker", F.inline("figures"))
+
+
+def rate_regime_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker: mean return in months when the unemployment rate rose, and in those when it fell."""
+    joined = _returns(spark, tables_dir).join(F.broadcast(_rate_changes(spark, tables_dir)), "ym", "left")
+    rising, falling = (F.when(c, F.col("monthly_return")) for c in (F.col("delta_1m") > 0, F.col("delta_1m") < 0))
+    return joined.groupBy("ticker").agg(
+        F.count(rising).alias("n_rising"), F.avg(rising).alias("mean_rising"),
+        F.count(falling).alias("n_falling"), F.avg(falling).alias("mean_falling"))
 
 
 def fund_sector_yoy_alignment(spark: SparkSession, tables_dir: str,
                               default_sector: str = DEFAULT_SECTOR) -> DataFrame:
     """Per fund and month: trailing 12-month compounded return beside sector YoY growth."""
-    mapping = broadcast_if_small(fund_sectors(landing.funds(spark, tables_dir), default_sector))
+    mapping = fund_sectors(landing.funds(spark, tables_dir), default_sector)
     returns = (inputs.prices(spark, tables_dir).where(F.col("monthly_return").isNotNull())
                .join(mapping, "ticker", "inner"))
     compounded = trailing_compound(returns, ["ticker"], "period_date", "monthly_return", 12, "r12").select(
@@ -129,6 +138,26 @@ def rate_trend_forecast(spark: SparkSession, tables_dir: str, min_pairs: int = 3
                     (F.col("intercept") + F.col("slope") * F.col("_last_value")).alias("forecast")))
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str, min_pairs: int = 3) -> DataFrame:
+    """Error of the one-month forecast over each series' past, beside repeating the last value.
+
+    Every month is forecast from a fit to the months before it only.
+    """
+    x = value_months_before(["series_id"], "period_date", "value", 1)
+    pairs = statistics_values(spark, tables_dir).withColumn("x", x)
+    past = Window.partitionBy("series_id").orderBy("period_date").rowsBetween(Window.unboundedPreceding, -1)
+    fitted = pairs.select(
+        "series_id", "value", "x", F.regr_count("value", "x").over(past).alias("n"),
+        F.min("x").over(past).alias("least"), F.max("x").over(past).alias("most"),
+        F.regr_intercept("value", "x").over(past).alias("intercept"), F.regr_slope("value", "x").over(past).alias("slope"))
+    known = F.col("x").isNotNull() & (F.col("n") >= min_pairs) & (F.col("least") < F.col("most"))
+    forecast = F.col("intercept") + F.col("slope") * F.col("x")
+    return fitted.groupBy("series_id").agg(
+        F.count_if(known).alias("n_forecasts"),
+        F.avg(F.when(known, F.abs(forecast - F.col("value")))).alias("model_mae"),
+        F.avg(F.when(known, F.abs(F.col("x") - F.col("value")))).alias("naive_mae"))
+
+
 def monthly_return_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker: months, mean, sample volatility and extreme monthly returns over the whole history."""
     r = inputs.prices(spark, tables_dir)

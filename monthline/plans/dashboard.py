@@ -1,8 +1,8 @@
 """The dashboard's figures for every series at once.
 
 Each report takes the three monthly tables and the analysis window. Unless
-given, the window is the default overlap of the three stored tables; it is
-resolved to two dates first so that it reaches the scans as literal filters.
+given, the tables are built from the landed rows, each once, and the window is
+the months that all three share.
 """
 
 from __future__ import annotations
@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthline.functions.columns import month_start, pearson
-from monthline.operators.joins import lookup_join
 from monthline.operators.rollups import (TABLE_NAMES, common_overlap, month_bounds, monthly_mean,
                                          monthly_price_rollup, monthly_sector_mean)
 from monthline.operators.timeseries import (calendar_offset_delta, filter_window, previous_growth,
                                             rebase_to_first, whole_month_bounds)
 from monthline.operators.prices import usable_quotes
-from monthline.plans import inputs
+from monthline.plans import inputs, storage
 from monthline.sources import landing
 
 # A window no date falls in: from the last representable day to the first.
@@ -29,7 +28,6 @@ EMPTY_WINDOW = (dt.date(9999, 12, 31), dt.date(1000, 1, 1))
 DEFAULT_SECTOR = "Factory Output"
 
 
-
 # ---------------------------------------------------------------- operators
 
 def table_month_bounds_of(prices: DataFrame, rate: DataFrame, sectors: DataFrame) -> DataFrame:
@@ -77,9 +75,7 @@ def fund_sectors(funds: DataFrame, default_sector: str = DEFAULT_SECTOR) -> Data
 def sector_jobs_correlation_of(prices: DataFrame, sectors: DataFrame, funds: DataFrame, start, end,
                                default_sector: str = DEFAULT_SECTOR) -> DataFrame:
     mapping = fund_sectors(funds, default_sector)
-    fund_returns = lookup_join(
-        monthly_price_rollup(prices, start, end).select("ticker", "ym", "monthly_return"),
-        mapping, ["ticker"], how="inner")
+    fund_returns = monthly_price_rollup(prices, start, end).select("ticker", "ym", "monthly_return").join(mapping, "ticker")
     growth = previous_growth(monthly_sector_mean(sectors, start, end), ["sector_name"], "ym",
                              "employment_thousands", "emp_pct_change")
     pairs = fund_returns.join(growth, ["sector_name", "ym"], "inner")
@@ -102,8 +98,7 @@ def rate_vs_index_of(prices: DataFrame, rate: DataFrame, index_ticker: str, star
 def sector_vs_ticker_of(prices: DataFrame, sectors: DataFrame, funds: DataFrame, start, end,
                         default_sector: str = DEFAULT_SECTOR) -> DataFrame:
     mapping = fund_sectors(funds, default_sector)
-    closes = lookup_join(monthly_price_rollup(prices, start, end).select("ticker", "ym", "adj_close"),
-                         mapping, ["ticker"], how="inner")
+    closes = monthly_price_rollup(prices, start, end).select("ticker", "ym", "adj_close").join(mapping, "ticker")
     indexed = rebase_to_first(closes, ["ticker"], "ym", "adj_close", "etf_indexed")
     jobs = monthly_sector_mean(sectors, start, end)
     return (indexed.join(jobs, ["sector_name", "ym"], "inner")
@@ -150,62 +145,70 @@ def nonempty_of(prices: DataFrame, rate: DataFrame, sectors: DataFrame, start, e
 # ---------------------------------------------------------------- jobs
 
 class Monthly:
-    """The three monthly tables of one landing folder, materialised on demand."""
+    """The three monthly tables that the reports read.
+
+    They are built once from the landed tables of a folder, or are those
+    given to ``of_stored``. The folder's fund list and index candidates are
+    read in both cases.
+    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, materialized: bool = False):
-        self.spark, self.dir, self.materialized = spark, tables_dir, materialized
-        self._cache: dict[str, DataFrame] = {}
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.spark, self.dir = spark, tables_dir
+        self._tables: dict[str, DataFrame] = {}
 
-    def _get(self, name, build):
-        if name not in self._cache:
-            df = build(self.spark, self.dir)
-            self._cache[name] = inputs.materialize(self.spark, df) if self.materialized else df
-        return self._cache[name]
+    @classmethod
+    def of_stored(cls, spark: SparkSession, tables_dir: str, prices: DataFrame, rate: DataFrame,
+                  sectors: DataFrame) -> Monthly:
+        """Stored tables as they are; a stored return that is NaN counts as missing."""
+        tables = cls(spark, tables_dir)
+        known = F.when(~F.isnan("monthly_return"), F.col("monthly_return"))
+        tables._tables = {"prices": prices.withColumn("monthly_return", known), "rate": rate, "sectors": sectors}
+        return tables
+
+    def _once(self, name: str, build) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = build()
+        return self._tables[name]
 
     @property
     def prices(self) -> DataFrame:
-        return self._get("prices", inputs.prices)
+        return self._once("prices", lambda: inputs.materialize(self.spark, inputs.prices(self.spark, self.dir)))
 
     @property
-    def statistics(self) -> DataFrame:
-        """All series' winning values, parsed once and shared by rate and sectors."""
-        return self._get("statistics", inputs.statistics)
+    def _statistics(self) -> DataFrame:
+        """All series' newest values, parsed once for both the rate and the sectors."""
+        return self._once("statistics", lambda: inputs.materialize(self.spark, inputs.statistics(self.spark, self.dir)))
 
     @property
     def rate(self) -> DataFrame:
-        return inputs.rate_of(self.statistics)
+        return self._once("rate", lambda: inputs.rate_of(self._statistics))
 
     @property
     def sectors(self) -> DataFrame:
-        return inputs.sectors_of(self.spark, self.dir, self.statistics)
+        return self._once("sectors", lambda: inputs.sectors_of(self.spark, self.dir, self._statistics))
+
+    @property
+    def index_ticker(self) -> str:
+        return inputs.resolve_index_ticker(self.spark, self.dir, self.prices)
 
     def window(self, start=None, end=None, bounds: str = "stored"):
-        """The given bounds, or the default overlap resolved to two dates.
+        """The given bounds, or the tables' common months resolved to two dates.
 
-        The default needs only each table's first and last month, which come
-        from plain aggregates over the landed rows; the bounds then reach the
-        scans as literal filters. ``bounds='stored'`` compares them with the
-        stored dates as given; ``bounds='month'`` widens them to whole months
-        so a window ending on a first day keeps that month's month-end price.
+        ``bounds='stored'`` compares them with the stored dates as given;
+        ``bounds='month'`` widens them to whole months so a window ending on
+        a first day keeps that month's month-end price.
         """
         if bounds not in ("stored", "month"):
             raise ValueError("bounds is 'stored' or 'month'")
         if start is None or end is None:
-            start, end = self._default(start, end)
+            common = default_window_of(self.prices, self.rate, self.sectors).first()
+            if common.start_month is None:
+                # A table is empty or the ranges are disjoint: no month is selected.
+                start, end = EMPTY_WINDOW
+            else:
+                start, end = start or common.start_month, end or common.end_month
         return whole_month_bounds(start, end) if bounds == "month" else (start, end)
 
-    def _default(self, start, end):
-        if self.materialized:
-            bounds = table_month_bounds_of(self.prices, self.rate, self.sectors)
-        else:
-            bounds = inputs.landed_month_bounds(self.spark, self.dir)
-        row = common_overlap(bounds).first()
-        if row.start_month is None:
-            # No overlap (a table is empty or the ranges are disjoint): the
-            # default window holds no month, so it selects nothing.
-            return EMPTY_WINDOW
-        return (row.start_month if start is None else start), (row.end_month if end is None else end)
-
 
 def table_month_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last month of each stored monthly table; always three rows."""
@@ -217,54 +220,61 @@ def default_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return common_overlap(inputs.landed_month_bounds(spark, tables_dir))
 
 
-def rate_kpi(spark: SparkSession, tables_dir: str, start=None, end=None, bounds: str = "stored") -> DataFrame:
+def rate_kpi(spark: SparkSession, tables_dir: str, start=None, end=None, bounds: str = "stored",
+             tables: Monthly | None = None) -> DataFrame:
     """Latest rate in the window with month-on-month and year-on-year changes."""
-    m = Monthly(spark, tables_dir)
+    m = tables or Monthly(spark, tables_dir)
     s, e = m.window(start, end, bounds)
     return rate_kpi_of(m.rate, s, e)
 
 
-def momentum_kpi(spark: SparkSession, tables_dir: str, start=None, end=None, bounds: str = "stored") -> DataFrame:
+def momentum_kpi(spark: SparkSession, tables_dir: str, start=None, end=None, bounds: str = "stored",
+                 tables: Monthly | None = None) -> DataFrame:
     """1-, 3- and 12-month compounded return of every ticker in the window."""
-    m = Monthly(spark, tables_dir)
+    m = tables or Monthly(spark, tables_dir)
     s, e = m.window(start, end, bounds)
     return momentum_of(m.prices, s, e)
 
 
 def sector_jobs_correlation(spark: SparkSession, tables_dir: str, start=None, end=None,
-                            default_sector: str = DEFAULT_SECTOR, bounds: str = "stored") -> DataFrame:
+                            default_sector: str = DEFAULT_SECTOR, bounds: str = "stored",
+                            tables: Monthly | None = None) -> DataFrame:
     """Per fund: correlation of its return with its sector's employment growth."""
-    m = Monthly(spark, tables_dir)
+    m = tables or Monthly(spark, tables_dir)
     s, e = m.window(start, end, bounds)
     return sector_jobs_correlation_of(m.prices, m.sectors, landing.funds(spark, tables_dir), s, e,
                                       default_sector)
 
 
-def rate_vs_index(spark: SparkSession, tables_dir: str, start=None, end=None, bounds: str = "stored") -> DataFrame:
+def rate_vs_index(spark: SparkSession, tables_dir: str, start=None, end=None, bounds: str = "stored",
+                  tables: Monthly | None = None) -> DataFrame:
     """Monthly rate beside the market index rebased to 100 in the window."""
-    m = Monthly(spark, tables_dir)
+    m = tables or Monthly(spark, tables_dir)
     s, e = m.window(start, end, bounds)
-    return rate_vs_index_of(m.prices, m.rate, inputs.resolve_index_ticker(spark, tables_dir), s, e)
+    return rate_vs_index_of(m.prices, m.rate, m.index_ticker, s, e)
 
 
 def sector_vs_ticker(spark: SparkSession, tables_dir: str, start=None, end=None,
-                     default_sector: str = DEFAULT_SECTOR, bounds: str = "stored") -> DataFrame:
+                     default_sector: str = DEFAULT_SECTOR, bounds: str = "stored",
+                     tables: Monthly | None = None) -> DataFrame:
     """Each fund rebased to 100 beside its sector's monthly employment."""
-    m = Monthly(spark, tables_dir)
+    m = tables or Monthly(spark, tables_dir)
     s, e = m.window(start, end, bounds)
     return sector_vs_ticker_of(m.prices, m.sectors, landing.funds(spark, tables_dir), s, e, default_sector)
 
 
-def correlation_snapshot(spark: SparkSession, tables_dir: str, start=None, end=None, bounds: str = "stored") -> DataFrame:
+def correlation_snapshot(spark: SparkSession, tables_dir: str, start=None, end=None, bounds: str = "stored",
+                         tables: Monthly | None = None) -> DataFrame:
     """Per fund: index and fund return correlations with the rate level."""
-    m = Monthly(spark, tables_dir)
+    m = tables or Monthly(spark, tables_dir)
     s, e = m.window(start, end, bounds)
-    return correlation_snapshot_of(m.prices, m.rate, inputs.resolve_index_ticker(spark, tables_dir), s, e)
+    return correlation_snapshot_of(m.prices, m.rate, m.index_ticker, s, e)
 
 
-def nonempty_check(spark: SparkSession, tables_dir: str, start=None, end=None, bounds: str = "stored") -> DataFrame:
+def nonempty_check(spark: SparkSession, tables_dir: str, start=None, end=None, bounds: str = "stored",
+                   tables: Monthly | None = None) -> DataFrame:
     """Row count of each monthly input in the window and whether it has rows."""
-    m = Monthly(spark, tables_dir)
+    m = tables or Monthly(spark, tables_dir)
     s, e = m.window(start, end, bounds)
     return nonempty_of(m.prices, m.rate, m.sectors, s, e)
 
@@ -281,15 +291,15 @@ def dashboard_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fund_scorecard(spark: SparkSession, tables_dir: str, start=None, end=None,
-                   default_sector: str = DEFAULT_SECTOR, bounds: str = "stored") -> DataFrame:
+                   default_sector: str = DEFAULT_SECTOR, bounds: str = "stored",
+                   tables: Monthly | None = None) -> DataFrame:
     """One row per known fund: momentum, sector-jobs correlation and rate correlations."""
-    m = Monthly(spark, tables_dir, materialized=True)
+    m = tables or Monthly(spark, tables_dir)
     s, e = m.window(start, end, bounds)
     funds = landing.funds(spark, tables_dir)
-    index_ticker = inputs.resolve_index_ticker(spark, tables_dir)
     mom = momentum_of(m.prices, s, e)
     jobs = sector_jobs_correlation_of(m.prices, m.sectors, funds, s, e, default_sector)
-    snap = correlation_snapshot_of(m.prices, m.rate, index_ticker, s, e)
+    snap = correlation_snapshot_of(m.prices, m.rate, m.index_ticker, s, e)
     return (funds.select("ticker", "universe_id")
             .join(mom, "ticker", "left")
             .join(jobs, "ticker", "left")
@@ -298,6 +308,13 @@ def fund_scorecard(spark: SparkSession, tables_dir: str, start=None, end=None,
                     "corr_spx_unemp", "corr_etf_unemp"))
 
 
+def stored_dashboard_report(spark: SparkSession, tables_dir: str, start=None, end=None,
+                            root: str | None = None) -> DataFrame:
+    """Refresh the three stored tables, then take every fund's figures from those alone."""
+    tables = Monthly.of_stored(spark, tables_dir, *storage.refresh_stores(spark, tables_dir, root))
+    return fund_scorecard(spark, tables_dir, start, end, tables=tables)
+
+
 # ---------------------------------------------------------------- labels
 
 def _rounded(c, digits):
@@ -314,13 +331,14 @@ DOT = " · "
 
 
 def kpi_labels(spark: SparkSession, tables_dir: str, start=None, end=None,
-               default_sector: str = DEFAULT_SECTOR, bounds: str = "stored") -> DataFrame:
+               default_sector: str = DEFAULT_SECTOR, bounds: str = "stored",
+               tables: Monthly | None = None) -> DataFrame:
     """Display labels for the rate card and every ticker's momentum card.
 
     Follows the dashboard's hiding rules: the 3- and 12-month figures, and a
     fund's correlation, show only when both 3- and 12-month figures exist.
     """
-    m = Monthly(spark, tables_dir, materialized=True)
+    m = tables or Monthly(spark, tables_dir)
     s, e = m.window(start, end, bounds)
     funds = landing.funds(spark, tables_dir)
     kpi = rate_kpi_of(m.rate, s, e)

@@ -17,9 +17,6 @@ from monthline.session import run_dir
 from monthline.sources import landing, responses as resp
 from monthline.sources.tables import save_report, save_table, write_and_read
 
-# First year requested when no start year is given, as the statistics feed does.
-DEFAULT_START_YEAR = 2000
-
 
 def response_status_gate(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Accept or reject every landed response with its reason; quarantine rejects."""
@@ -29,8 +26,8 @@ def response_status_gate(spark: SparkSession, tables_dir: str, quarantine_path:
 
 
 def series_response_scan(spark: SparkSession, tables_dir: str, series_ids: list[str] | None = None,
-                         start_year: int = DEFAULT_START_YEAR, end_year: int | None = None) -> DataFrame:
-    """Requested series of every parseable response, observations in the year range."""
+                         start_year: int | None = None, end_year: int | None = None) -> DataFrame:
+    """Requested series of every parseable response, observations in the year range (open unless given)."""
     return resp.scan(landing.responses(spark, tables_dir), series_ids, start_year, end_year)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthline.functions.columns import HEADLINE_SERIES
+from monthline.functions.columns import HEADLINE_SERIES, month_start
 from monthline.operators.prices import monthly_prices, usable_quotes
 from monthline.operators.relational import resolve_preferred_ticker
 from monthline.operators.rollups import TABLE_NAMES, month_bounds
@@ -53,16 +53,14 @@ def landed_month_bounds(spark: SparkSession, tables_dir: str, headline: str = HE
     shuffle for prices, one parse for the statistics.
     """
     quotes = usable_quotes(landing.quotes(spark, tables_dir)).select(F.col("trade_date").alias("period_date"))
-    obs = usable_observations(landing.responses(spark, tables_dir)).select(
-        (F.col("series_id") == F.lit(headline)).alias("_rate"), "period_date")
-    stats = obs.groupBy("_rate").agg(F.min("period_date").alias("lo"), F.max("period_date").alias("hi"))
-    rate = stats.where("_rate").select(F.col("lo").alias("period_date")).unionByName(
-        stats.where("_rate").select(F.col("hi").alias("period_date")))
-    sectors = stats.where(~F.col("_rate")).select(F.col("lo").alias("period_date")).unionByName(
-        stats.where(~F.col("_rate")).select(F.col("hi").alias("period_date")))
-    return (month_bounds(quotes, TABLE_NAMES[0])
-            .unionByName(month_bounds(rate, TABLE_NAMES[1]))
-            .unionByName(month_bounds(sectors, TABLE_NAMES[2])))
+    is_rate, day = F.col("series_id") == F.lit(headline), F.col("period_date")
+    ends = usable_observations(landing.responses(spark, tables_dir)).agg(
+        F.min(F.when(is_rate, day)).alias("rate_first"), F.max(F.when(is_rate, day)).alias("rate_last"),
+        F.min(F.when(~is_rate, day)).alias("sector_first"), F.max(F.when(~is_rate, day)).alias("sector_last"))
+    rows = [F.struct(F.lit(name).alias("table"), month_start(f"{kind}_first").alias("first_month"),
+                     month_start(f"{kind}_last").alias("last_month"))
+            for name, kind in zip(TABLE_NAMES[1:], ("rate", "sector"))]
+    return month_bounds(quotes, TABLE_NAMES[0]).unionByName(ends.select(F.inline(F.array(*rows))))
 
 
 def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -75,14 +73,14 @@ def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def resolve_index_ticker(spark: SparkSession, tables_dir: str) -> str:
-    """The lowest-ranked index candidate that has any usable price; fails when none has.
+def resolve_index_ticker(spark: SparkSession, tables_dir: str, prices: DataFrame | None = None) -> str:
+    """The lowest-ranked index candidate that has any price; fails when none has.
 
-    Only the candidates' symbols are scanned, with the ticker filter pushed
-    into the Parquet read.
+    Looks into ``prices`` if given, else into the landed quotes.
     """
+    if prices is None:
+        prices = usable_quotes(landing.quotes(spark, tables_dir))
     try:
-        return resolve_preferred_ticker(landing.index_candidates(spark, tables_dir),
-                                        usable_quotes(landing.quotes(spark, tables_dir)))
+        return resolve_preferred_ticker(landing.index_candidates(spark, tables_dir), prices)
     except RuntimeError:
         raise RuntimeError("no market-index candidate has price data") from None

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthline.functions.columns import FOUR_DIGIT_YEAR, HEADLINE_SERIES, utc_year
+from monthline.functions.columns import FOUR_DIGIT_YEAR, HEADLINE_SERIES, month_index, month_start, usable, utc_year
 from monthline.operators.prices import resample_month_last
 from monthline.operators.timeseries import missing_months
 from monthline.plans import inputs
@@ -29,25 +29,28 @@ def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def duplicate_counts(df: DataFrame, keys: list[str], check: str) -> DataFrame:
-    """Distinct key values and rows beyond the first per key value (NULL keys group too)."""
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.agg(F.count(F.lit(1)).alias("keys"), F.sum(F.col("_n") - 1).alias("duplicates")).select(
-        F.lit(check).alias("check"), "keys", F.coalesce("duplicates", F.lit(0)).cast("long").alias("duplicates"))
+def duplicate_key_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct keys and rows beyond the first per key, for landed quotes and the stored price table.
 
+    NULL keys count as equal. The quotes are counted per fetch first and those
+    counts rolled up per day, so one scan serves both keys.
+    """
+    per_fetch = landing.quotes(spark, tables_dir).groupBy("fetch_id", "ticker", "trade_date").agg(
+        F.count(F.lit(1)).alias("rows"))
+    per_day = per_fetch.groupBy("ticker", "trade_date").agg(F.count(F.lit(1)).alias("fetches"), F.sum("rows").alias("rows"))
+    quotes = per_day.agg(F.count(F.lit(1)).alias("days"), F.sum("fetches").alias("fetches"), F.sum("rows").alias("rows"))
+    per_month = landing.price_store(spark, tables_dir).groupBy("ticker", "period_date").agg(F.count(F.lit(1)).alias("rows"))
+    store = per_month.agg(F.count(F.lit(1)).alias("months"), F.sum("rows").alias("rows"))
 
-def duplicate_key_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows beyond the first per key, for landed quotes and the stored price table."""
-    q = landing.quotes(spark, tables_dir)
-    store = landing.price_store(spark, tables_dir)
-    checks = [(q, ["ticker", "trade_date"], "quote_landings"),
-              (q, ["fetch_id", "ticker", "trade_date"], "quote_landings"),
-              (store, ["ticker", "period_date"], "price_month_store")]
-    out = None
-    for df, keys, table in checks:
-        one = duplicate_counts(df, keys, f"{table}:{','.join(keys)}")
-        out = one if out is None else out.unionByName(one)
-    return out
+    def check(name: str, keys: str):
+        number = F.coalesce(F.col(keys), F.lit(0)).cast("long")
+        return F.struct(F.lit(name).alias("check"), number.alias("keys"),
+                        (F.coalesce("rows", F.lit(0)) - number).cast("long").alias("duplicates"))
+
+    return quotes.select(F.inline(F.array(
+        check("quote_landings:ticker,trade_date", "days"),
+        check("quote_landings:fetch_id,ticker,trade_date", "fetches")))).unionByName(
+        store.select(F.inline(F.array(check("price_month_store:ticker,period_date", "months")))))
 
 
 def null_count_by_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,8 +141,8 @@ def approx_distinct_keys(spark: SparkSession, tables_dir: str, rsd: float = APPR
                    F.approx_count_distinct(F.struct("ticker", "trade_date"), rsd).alias("ticker_days"))
     series = resp.series_entries(resp.accepted(landing.responses(spark, tables_dir))).agg(
         F.approx_count_distinct("series_id", rsd).alias("series"))
-    return (counts.select(F.lit("tickers").alias("measure"), F.col("tickers").alias("estimate"))
-            .unionByName(counts.select(F.lit("ticker_days").alias("measure"), F.col("ticker_days").alias("estimate")))
+    rows = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("estimate")) for c in counts.columns])
+    return (counts.select(F.inline(rows))
             .unionByName(series.select(F.lit("series").alias("measure"), F.col("series").alias("estimate"))))
 
 
@@ -180,3 +183,36 @@ def truncated_response_report(spark: SparkSession, tables_dir: str) -> DataFrame
     limit = F.least(F.col("end_year"), utc_year("fetched_at")) - F.lit(1)
     return base.select("response_id", "start_year", "end_year", "first_year", "last_year",
                        (F.col("last_year").isNull() | (F.col("last_year") < limit)).alias("truncated"))
+
+
+def sector_fund_mapping_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fund sector names that the catalogue lacks, with its names that differ from them only by case.
+
+    Such a fund finds no employment figures, so its correlation stays empty.
+    """
+    names = landing.catalog(spark, tables_dir).select(F.col("sector_name").alias("catalogue_name")).distinct()
+    used = landing.funds(spark, tables_dir).where("sector_name is not null").groupBy("sector_name").agg(
+        F.count(F.lit(1)).alias("n_funds"))
+    missing = used.join(names, F.col("sector_name") == F.col("catalogue_name"), "left_anti")
+    return missing.join(names, F.lower("sector_name") == F.lower("catalogue_name"), "left").select(
+        "sector_name", "catalogue_name", "n_funds")
+
+
+def stale_series_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickers and statistics series whose latest month lies before the newest one of their source.
+
+    A series that landed without any usable month is listed with NULLs.
+    """
+    day = F.when(usable("close"), F.col("trade_date"))
+    tickers = landing.quotes(spark, tables_dir).groupBy(F.col("ticker").alias("series_id")).agg(F.max(day).alias("last"))
+    entries = resp.series_entries(resp.accepted(landing.responses(spark, tables_dir))).where("series_id is not null")
+    observations = resp.classify_observations(entries.select("series_id", F.explode_outer("data").alias("seen")).select(
+        "series_id", "seen.year", "seen.period", "seen.value"))
+    series = observations.groupBy("series_id").agg(F.max(F.when(F.col("number").isNotNull(), F.col("period_date"))).alias("last"))
+    latest = tickers.withColumn("source", F.lit("quote_landings")).unionByName(
+        series.withColumn("source", F.lit("stat_responses"))).select("source", "series_id", month_start("last").alias("latest_month"))
+    latest = inputs.materialize(spark, latest)
+    newest = latest.groupBy("source").agg(F.max("latest_month").alias("newest_month"))  # two rows
+    behind = month_index("newest_month") - month_index("latest_month")
+    return latest.join(F.broadcast(newest), "source").where("latest_month is null or latest_month < newest_month").select(
+        "source", "series_id", "latest_month", "newest_month", behind.cast("int").alias("months_behind"))

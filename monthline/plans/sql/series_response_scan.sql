@@ -8,6 +8,6 @@ WITH readable AS (
   FROM readable
 )
 SELECT response_id, fetched_at, status, CAST(series_index AS INTEGER) AS series_index, entry.seriesID AS series_id,
-       coalesce(list_filter(entry.data, lambda o: regexp_full_match(o.year, '[0-9]{4}') AND TRY_CAST(o.year AS INTEGER) >= 2000),
+       coalesce(list_filter(entry.data, lambda o: regexp_full_match(o.year, '[0-9]{4}')),
                 []) AS data
 FROM e

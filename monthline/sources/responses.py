@@ -89,12 +89,12 @@ def series_entries(gated: DataFrame) -> DataFrame:
                     F.col("entry.data").alias("data")))
 
 
-def scan(responses: DataFrame, series_ids: list[str] | None, start_year: int,
+def scan(responses: DataFrame, series_ids: list[str] | None, start_year: int | None = None,
          end_year: int | None = None) -> DataFrame:
     """Requested series of every parseable response, observations in a year range.
 
     No status check is made. ``data`` keeps the observations whose year is
-    four digits and within [start_year, end_year], in body order.
+    four digits and within [start_year, end_year], in body order; None leaves a bound open.
     ``series_ids=None`` keeps every series.
     """
     parsed = parse_bodies(responses).where(~F.col("malformed"))
@@ -106,8 +106,9 @@ def scan(responses: DataFrame, series_ids: list[str] | None, start_year: int,
     def in_range(o):
         year_ok = o["year"].rlike(FOUR_DIGIT_YEAR)
         y = o["year"].try_cast("int")
+        lower = F.lit(True) if start_year is None else (y >= F.lit(start_year))
         upper = F.lit(True) if end_year is None else (y <= F.lit(end_year))
-        return year_ok & (y >= F.lit(start_year)) & upper
+        return year_ok & lower & upper
 
     data = F.coalesce(F.filter("data", in_range), F.array().cast(T.ArrayType(OBSERVATION)))
     return entries.select("response_id", "fetched_at", "status", "series_index", "series_id",

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from monthline.plans import dashboard, inputs, ingest
+from monthline.plans import analytics, dashboard, inputs, ingest, quality
 from tests.conftest import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -60,5 +60,27 @@ def test_window_bounds_reach_the_stored_table_scan(spark, tables, tmp_path):
 
 
 def test_response_bodies_are_parsed_once(spark, tables):
-    for df in (inputs.rate(spark, tables), inputs.sectors(spark, tables)):
+    for df in (inputs.rate(spark, tables), inputs.sectors(spark, tables), dashboard.default_window(spark, tables),
+               dashboard.table_month_bounds(spark, tables)):
         assert plan_of(df).count("from_json(") == 1
+
+
+def test_quotes_are_scanned_once_for_both_keys(spark, tables):
+    assert plan_of(quality.duplicate_key_count(spark, tables)).count("quote_landings.parquet") == 1
+
+
+def test_returns_are_not_shuffled_by_month(spark, tables):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (analytics.rate_change_correlation, analytics.lead_lag_correlation):
+            assert "SortMergeJoin" not in plan_of(job(spark, tables)).split("BroadcastExchange")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_reports_ingest_prices_once(spark, tables, monkeypatch):
+    built, build = [], inputs.prices
+    monkeypatch.setattr(inputs, "prices", lambda *args: built.append(args) or build(*args))
+    report = dashboard.correlation_snapshot(spark, tables)
+    assert len(built) == 1 and "quote_landings" not in plan_of(report)

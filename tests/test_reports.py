@@ -113,3 +113,18 @@ def test_rolling_correlation_n_counts_pairs(spark, tables):
     rows = analytics.rolling_rate_correlation(spark, tables, span=3, min_pairs=3).collect()
     assert all(r.n <= 3 for r in rows)
     assert all(r.corr is None for r in rows if r.n < 3)
+
+
+def test_reports_read_stored_tables(spark, sf0001):
+    prices, rate, sectors = (build(spark, sf0001) for build in (inputs.prices, inputs.rate, inputs.sectors))
+    stored = dashboard.Monthly.of_stored(spark, sf0001, prices, rate, sectors)
+    expected = dashboard.fund_scorecard(spark, sf0001).orderBy("ticker").collect()
+    assert dashboard.fund_scorecard(spark, sf0001, tables=stored).orderBy("ticker").collect() == expected
+    few = dashboard.Monthly.of_stored(spark, sf0001, prices.where("period_date < '2026-01-01'"), rate, sectors)
+    assert dashboard.fund_scorecard(spark, sf0001, tables=few).orderBy("ticker").collect() != expected
+
+
+def test_stored_report_is_repeatable(spark, sf0001, tmp_path):
+    first = dashboard.stored_dashboard_report(spark, sf0001, root=str(tmp_path)).orderBy("ticker").collect()
+    again = dashboard.stored_dashboard_report(spark, sf0001, root=str(tmp_path)).orderBy("ticker").collect()
+    assert first == again and len(first) == spark.read.parquet(f"{sf0001}/funds.parquet").count()
