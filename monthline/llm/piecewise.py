@@ -87,7 +87,7 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
 
     Returns the columns of ``COMPARED``: its fingerprint, that of the text
     spliced with its successor, and the successor's. Null texts count as
-    empty; rows that share an id follow each other by text.
+    empty; rows that share an id follow each other by a hash of their text.
     """
     schema = f"{COMPARED}, head string, tail string, part int"
 
@@ -116,9 +116,10 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
 
     kinds = {"long": pa.int64(), "string": pa.string(), "int": pa.int32()}
     target = pa.schema([(n, kinds[k]) for n, k in map(str.split, schema.split(", "))])
-    order = [F.col("doc_id").desc_nulls_last(), F.col("text")]
+    # Sampled keys reach the driver, so they hold a hash of the text instead of the text.
+    order = [F.col("doc_id").desc_nulls_last(), F.xxhash64("text").asc()]
     ordered = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    ordered = ordered.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
+    ordered = ordered.repartitionByRange(*order).sortWithinPartitions(*order, "text").withColumn("part", F.spark_partition_id())
     found = stored(ordered.mapInArrow(work, schema), "neighbours")
     # One row for each partition: its last document meets the first of the next, and the very last the very first.
     ends, around = found.where("part is not null"), Window.orderBy("part")
