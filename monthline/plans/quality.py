@@ -216,3 +216,20 @@ def stale_series_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     behind = month_index("newest_month") - month_index("latest_month")
     return latest.join(F.broadcast(newest), "source").where("latest_month is null or latest_month < newest_month").select(
         "source", "series_id", "latest_month", "newest_month", behind.cast("int").alias("months_behind"))
+
+
+def preliminary_value_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months of every series once published as preliminary, and how far the newest value lies from the first."""
+    noted = F.coalesce(F.exists("footnotes", lambda f: f["code"] == "P"), F.lit(False))
+    given = (resp.usable_observations(landing.responses(spark, tables_dir), with_footnotes=True)
+             .groupBy("series_id", "period_date", "fetched_at", "response_id")
+             .agg(F.max("value").alias("value"), F.bool_or(noted).alias("preliminary")))
+    order = F.struct("fetched_at", "response_id")
+    # A response without a preliminary value has no place in the first order.
+    months = given.groupBy("series_id", "period_date").agg(
+        F.min_by("value", F.when(F.col("preliminary"), order)).alias("first_preliminary"),
+        F.max_by(F.struct("value", "preliminary"), order).alias("latest"), F.bool_or("preliminary").alias("noted"))
+    return months.where("noted").select(
+        "series_id", "period_date", "first_preliminary", F.col("latest.value").alias("latest_value"),
+        F.col("latest.preliminary").alias("still_preliminary"),
+        (F.col("latest.value") - F.col("first_preliminary")).alias("revision"))

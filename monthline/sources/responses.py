@@ -22,20 +22,22 @@ OBSERVATION = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-SERIES_ENTRY = T.StructType([
-    T.StructField("seriesID", T.StringType()),
-    T.StructField("data", T.ArrayType(OBSERVATION)),
-])
+# Code P in a footnote marks a preliminary value.
+FOOTNOTES = T.StructField("footnotes", T.ArrayType(T.StructType([T.StructField("code", T.StringType())])))
+NOTED_OBSERVATION = T.StructType([*OBSERVATION.fields, FOOTNOTES])
 
-BODY = T.StructType([
-    T.StructField("status", T.StringType()),
-    T.StructField("Results", T.StructType([T.StructField("series", T.ArrayType(SERIES_ENTRY))])),
-])
+
+def body_schema(observation: T.StructType) -> T.StructType:
+    entry = T.StructType([T.StructField("seriesID", T.StringType()), T.StructField("data", T.ArrayType(observation))])
+    return T.StructType([
+        T.StructField("status", T.StringType()),
+        T.StructField("Results", T.StructType([T.StructField("series", T.ArrayType(entry))])),
+    ])
 
 
-def parse_bodies(responses: DataFrame) -> DataFrame:
+def parse_bodies(responses: DataFrame, observation: T.StructType = OBSERVATION) -> DataFrame:
     """Add ``parsed`` (the body as a struct) and ``malformed`` (boolean)."""
-    parsed = F.from_json("body", BODY)
+    parsed = F.from_json("body", body_schema(observation))
     # In brackets, text after the object breaks the array and a second object makes it longer.
     items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))), "$", "array<variant>")
     single = F.col("body").rlike(r"^\s*\{") & (F.size(items) == 1)
@@ -46,13 +48,13 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     return once.withColumn("malformed", ~F.coalesce("single", F.lit(False))).drop("single")
 
 
-def gate(responses: DataFrame) -> DataFrame:
+def gate(responses: DataFrame, observation: T.StructType = OBSERVATION) -> DataFrame:
     """Classify every response: ``reason`` is 'malformed', 'status' or NULL.
 
     Keeps the input columns and ``parsed`` so accepted rows can be used
     without parsing the body again.
     """
-    df = parse_bodies(responses)
+    df = parse_bodies(responses, observation)
     status = F.when(~F.col("malformed"), F.col("parsed.status"))
     reason = (F.when(F.col("malformed"), F.lit("malformed"))
               .when(status.isNull() | (status != F.lit(SUCCESS_STATUS)), F.lit("status")))
@@ -67,8 +69,8 @@ def status_report(responses: DataFrame) -> DataFrame:
     return gate(responses).select("response_id", "accepted", "reason", "status")
 
 
-def accepted(responses: DataFrame) -> DataFrame:
-    return gate(responses).where("accepted")
+def accepted(responses: DataFrame, observation: T.StructType = OBSERVATION) -> DataFrame:
+    return gate(responses, observation).where("accepted")
 
 
 def rejected(responses: DataFrame) -> DataFrame:
@@ -115,16 +117,15 @@ def scan(responses: DataFrame, series_ids: list[str] | None, start_year: int | N
                           data.alias("data"))
 
 
-def flatten(gated_accepted: DataFrame) -> DataFrame:
-    """One row per observation of every series entry, text fields untouched."""
+def flatten(gated_accepted: DataFrame, fields: tuple[str, ...] = ("year", "period", "value")) -> DataFrame:
+    """One row per observation of every series entry, with its ``fields`` untouched."""
     entries = series_entries(gated_accepted)
     return (entries
             .select("response_id", "fetched_at", "series_index", "series_id",
                     F.posexplode("data").alias("obs_index", "obs"))
             .select("response_id", "fetched_at", "series_index",
                     F.col("obs_index").cast("int").alias("obs_index"), "series_id",
-                    F.col("obs.year").alias("year"), F.col("obs.period").alias("period"),
-                    F.col("obs.value").alias("value")))
+                    *[F.col(f"obs.{f}").alias(f) for f in fields]))
 
 
 def classify_observations(flat: DataFrame) -> DataFrame:
@@ -141,14 +142,15 @@ def classify_observations(flat: DataFrame) -> DataFrame:
             .withColumn("period_date", F.when(~F.col("invalid"), period_to_date("year", "period"))))
 
 
-def usable_observations(responses: DataFrame) -> DataFrame:
+def usable_observations(responses: DataFrame, with_footnotes: bool = False) -> DataFrame:
     """Usable monthly observations of accepted responses.
 
-    Columns: response_id, fetched_at, series_id, period_date, value. Repeated
+    Columns: response_id, fetched_at, series_id, period_date, value (and footnotes). Repeated
     observations inside a body stay repeated; every consumer aggregates in a
     way that counts them once, which saves a shuffle here.
     """
-    flat = classify_observations(flatten(accepted(responses)))
+    observation = NOTED_OBSERVATION if with_footnotes else OBSERVATION
+    flat = classify_observations(flatten(accepted(responses, observation), tuple(observation.names)))
     return (flat.where(~F.col("invalid") & ~F.col("missing") & F.col("series_id").isNotNull())
                 .select("response_id", "fetched_at", "series_id", "period_date",
-                        F.col("number").alias("value")))
+                        F.col("number").alias("value"), *observation.names[3:]))
