@@ -161,17 +161,17 @@ def predict(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarr
 def fit(labelled: DataFrame, sample_rows: int = 64, sample_chars: int = 1000) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of a bounded sample of ``labelled``.
 
-    About ``sample_rows`` documents of each language, picked by a hash of
-    ``doc_id``, give ``sample_chars`` characters each. Rows without text or
-    language are left out.
+    About ``sample_rows`` different texts of each language, picked by a hash of
+    the text, give ``sample_chars`` characters each; ids play no part, and
+    copies count once. Rows without text or language are left out.
     """
-    rows = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    totals = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    rows = labelled.select("text", "lang").where("text is not null and lang is not null")
+    totals = {r.lang: r.n for r in rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     if not totals:
         return build_model({})
     share = F.create_map(*[F.lit(x) for k, n in totals.items() for x in (k, min(1.0, sample_rows / n))])
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    picked = rows.where(place < share[F.col("lang")]).select("lang", F.substring("text", 1, sample_chars).alias("text"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    picked = rows.where(place < share[F.col("lang")]).select("lang", F.substring("text", 1, sample_chars).alias("text")).distinct()
     samples = defaultdict(list)
     for r in sorted(picked.collect()):
         samples[r.lang].append(r.text)

@@ -31,6 +31,16 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in untaught.collect()} == {"und"}
 
 
+def test_texts_without_ids_are_sampled_like_others(spark):
+    # German texts never have an id, English ones half of the time; one text stands in many rows.
+    table = [(i if lang == "en" and i % 2 else None, passage(i, 20, lang), lang) for i in range(600) for lang in ("en", "de")]
+    labelled = spark.createDataFrame(table + [(None, passage(0, 20), "en")] * 3000, "doc_id long, text string, lang string")
+    model = language.fit(labelled, sample_rows=16)
+    assert model.languages == ["de", "en"]
+    learned = 2 ** model.phrase_bits / len(passage(0, 20))
+    assert (learned > 4).all() and (learned < 48).all()
+
+
 @pytest.mark.parametrize("module, label, marked", [(toxicity, "toxic", " you dreadful nuisance"), (quality, "quality", "")])
 def test_classifiers_hold_on_unseen_texts(spark, module, label, marked):
     # Made up for the test: one class has an insult in its texts, or the other is all shouted.
