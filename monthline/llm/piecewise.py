@@ -3,8 +3,10 @@
 A rolling hash of seven bytes ends a chunk wherever its low bits are zero, so
 chunks follow the content and an edit changes only those around it. Each chunk
 gives one letter. The number of bits (the level) fits the length of the text;
-a fingerprint holds the letters at that level and the next, so texts of
-different length can still be compared, by edit distance.
+a fingerprint holds the letters at that level and all higher ones that leave
+enough to compare, so texts of any two lengths meet at a level, by edit
+distance. As each level has about half the letters of the one below, all
+together have about twice those of the first.
 """
 
 from __future__ import annotations
@@ -30,7 +32,10 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def fingerprint(text: bytes) -> str:
-    """``level:letters:letters of the next level``; the level is the lowest with at most 64 chunks."""
+    """``level:letters:letters of the next level:...``; the level is the lowest with at most 64 chunks.
+
+    The first two levels are always there, others while they have ``COMMON`` letters.
+    """
     if not text:
         return "0::"
     data = np.frombuffer(text, np.uint8).astype(np.uint64)
@@ -43,22 +48,33 @@ def fingerprint(text: bytes) -> str:
         level += 1
     while level and np.count_nonzero(rolled & np.uint64((1 << level - 1) - 1) == 0) < LONGEST:
         level -= 1
-    return f"{level}:{letters(rolled, level)}:{letters(rolled, level + 1)}"
+    return ":".join([str(level), *letters(rolled, level)])
+
 
+def letters(rolled: np.ndarray, level: int) -> list[str]:
+    """By level from ``level`` up, one letter for each chunk, from all the rolling hashes in it.
 
-def letters(rolled: np.ndarray, level: int) -> str:
-    """One letter for each chunk, from all the rolling hashes in it; the rest after the last trigger is a chunk."""
-    begins = np.flatnonzero(rolled[:-1] & np.uint64((1 << level) - 1) == 0) + 1
-    sums = np.add.reduceat(rolled * MULTIPLIER ^ rolled >> np.uint64(32), np.concatenate([[0], begins]))
-    return LETTERS[(mix(sums) >> np.uint64(58)).astype(np.int64)].tobytes().decode()
+    The rest after the last trigger is a chunk.
+    """
+    ends = np.flatnonzero(rolled[:-1] & np.uint64((1 << level) - 1) == 0)
+    triggers = rolled[ends]
+    sums = np.add.reduceat(rolled * MULTIPLIER ^ rolled >> np.uint64(32), np.concatenate([[0], ends + 1]))
+    found = []
+    while len(found) < 2 or len(sums) >= COMMON:
+        found.append(LETTERS[(mix(sums) >> np.uint64(58)).astype(np.int64)].tobytes().decode())
+        # Chunks of the next level are whole chunks of this one put together.
+        level += 1
+        ends = np.flatnonzero(triggers & np.uint64((1 << level) - 1) == 0)
+        triggers, sums = triggers[ends], np.add.reduceat(sums, np.concatenate([[0], ends + 1]))
+    return found
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """How much of two fingerprints agrees (0 to 1): one less their edit distance by length, at a level both hold.
+    """How much of two fingerprints agrees (0 to 1): one less their edit distance by length, at the lowest level both hold.
 
-    Levels that differ by more than one, or no four letters in a row in common, give 0.
+    No such level, or no four letters in a row in common, gives 0.
     """
-    part = lambda x, k: F.split_part(x, F.lit(":"), F.lit(k))
+    part = lambda x, k: F.split_part(x, F.lit(":"), k if isinstance(k, Column) else F.lit(k))
 
     def compare(a: Column, b: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(a) - COMMON + 1))
@@ -66,10 +82,9 @@ def likeness(left: Column, right: Column) -> Column:
         return F.when(shared, 1 - F.levenshtein(a, b) / F.greatest(F.length(a), F.length(b))).otherwise(0.0)
 
     step = part(left, 1).cast("int") - part(right, 1).cast("int")
+    lowest = compare(part(left, F.greatest(2 - step, F.lit(2))), part(right, F.greatest(2 + step, F.lit(2))))
     return (F.when(left == right, 1.0).when((left == "0::") | (right == "0::"), 0.0)
-            .when(step == 0, F.greatest(compare(part(left, 2), part(right, 2)), compare(part(left, 3), part(right, 3))))
-            .when(step == 1, compare(part(left, 2), part(right, 3)))
-            .when(step == -1, compare(part(left, 3), part(right, 2))).otherwise(0.0))
+            .when(step == 0, F.greatest(lowest, compare(part(left, 3), part(right, 3)))).otherwise(lowest))
 
 
 def spliced(text: str, following: str) -> str:

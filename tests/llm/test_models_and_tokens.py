@@ -108,6 +108,19 @@ def test_neighbours_are_spliced_and_compared(spark):
     assert 0.3 < got[8].near < 0.7
 
 
+def test_fingerprints_some_levels_apart_are_compared(spark):
+    # Three quarters of the chunks go with the second half, and nearly nothing follows.
+    text = passage(1, 300)
+    text += "x" * len(text)
+    text += passage(2, 2000)[:len(text)]
+    prints = [piecewise.fingerprint(t.encode()) for t in (text, piecewise.spliced(text, "end"), passage(3, 300))]
+    levels = [int(p.split(":")[0]) for p in prints]
+    assert levels[0] >= levels[1] + 2 and levels[0] >= levels[2] + 2
+    near = spark.createDataFrame([prints], "a string, b string, c string").select(*[
+        piecewise.likeness(F.col(x), F.col(y)) for x, y in ("ab", "ba", "ac", "ca")]).first()
+    assert near[0] == near[1] > 0.1 and near[2] == near[3] == 0
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert packing.pack_documents(none, tokenizer_definition()).collect() == piecewise.compare_neighbours(none).collect() == []
