@@ -163,7 +163,8 @@ def fit(labelled: DataFrame, sample_rows: int = 64, sample_chars: int = 1000) ->
 
     About ``sample_rows`` different texts of each language, picked by a hash of
     the text, give ``sample_chars`` characters each; ids play no part, and
-    copies count once. Rows without text or language are left out.
+    copies count once. The characters begin anywhere in the text, as many
+    texts open with the same header. Rows without text or language are left out.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
     totals = {r.lang: r.n for r in rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
@@ -171,7 +172,9 @@ def fit(labelled: DataFrame, sample_rows: int = 64, sample_chars: int = 1000) ->
         return build_model({})
     share = F.create_map(*[F.lit(x) for k, n in totals.items() for x in (k, min(1.0, sample_rows / n))])
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    picked = rows.where(place < share[F.col("lang")]).select("lang", F.substring("text", 1, sample_chars).alias("text")).distinct()
+    start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1).cast("int") + 1
+    piece = F.substr("text", start, F.lit(sample_chars)).alias("text")
+    picked = rows.where(place < share[F.col("lang")]).select("lang", piece).distinct()
     samples = defaultdict(list)
     for r in sorted(picked.collect()):
         samples[r.lang].append(r.text)

@@ -41,6 +41,16 @@ def test_texts_without_ids_are_sampled_like_others(spark):
     assert (learned > 4).all() and (learned < 48).all()
 
 
+def test_languages_are_learned_past_shared_headers(spark):
+    # Every text opens with a long header in the other language.
+    headers = {"en": passage(900, 200, "de"), "de": passage(900, 200, "en")}
+    labelled = spark.createDataFrame([(headers[lang] + "\n" + passage(i, 1500, lang), lang) for i in range(30) for lang in headers],
+                                     "text string, lang string")
+    unseen = spark.createDataFrame([(passage(i, 80, lang), lang) for i in range(50, 60) for lang in headers], "text string, lang string")
+    got = language.identify_languages(unseen, language.fit(labelled), ("lang",)).collect()
+    assert len(got) == 20 and all(r.lang_pred == r.lang for r in got)
+
+
 @pytest.mark.parametrize("module, label, marked", [(toxicity, "toxic", " you dreadful nuisance"), (quality, "quality", "")])
 def test_classifiers_hold_on_unseen_texts(spark, module, label, marked):
     # Made up for the test: one class has an insult in its texts, or the other is all shouted.
