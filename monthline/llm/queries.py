@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from monthline.llm import contamination, language, lines, packing, piecewise, quality, repeats, simhash, toxicity
+from monthline.llm import (contamination, divergence, language, lines, merge_tokens, packing, piecewise, quality, repeats,
+                           simhash, toxicity)
 from monthline.llm.storage import stored
+from monthline.llm.text_arrays import with_results
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
-def tokenizer_definition(folder: str | None = None) -> str:
-    """The byte-level BPE tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+def tokenizer_definition(folder: str | None = None, name: str = "byte_bpe_50k") -> str:
+    """A tokenizer in ``folder``, by default the byte-level BPE in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{name}.json"), encoding="utf-8") as file:
         return file.read()
 
 
@@ -98,3 +103,24 @@ def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document loses when strings of 200 bytes that recur anywhere go, and a digest of the rest."""
     return repeats.remove_repeats(documents(spark, tables_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the words of each source lie from those of the others, and which it overuses."""
+    return divergence.source_divergence(documents(spark, tables_dir)).select("lang", "source", "part", "item", "value", "rank")
+
+
+def word_token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of word-piece tokens, with digests of the ids and of the text they stand for."""
+    definition = tokenizer_definition(name="word_bpe_49k")
+    encoded = merge_tokens.encode(documents(spark, tables_dir).select("doc_id", "text"), definition).drop("text")
+
+    def digests(batch: pa.RecordBatch) -> list:
+        ids = batch["ids"]
+        data, bounds = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
+        return [[hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(bounds, bounds[1:])]]
+
+    found = with_results(merge_tokens.decode(encoded, definition), digests, [T.StructField("ids_sha256", T.StringType())],
+                         ("doc_id", "ids", "decoded"))
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256",
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
