@@ -13,12 +13,14 @@ __all__ = [
     "PLAIN_NUMBER", "FOUR_DIGIT_YEAR", "MONTH_PERIOD", "HEADLINE_SERIES",
     "usable", "plain_number", "period_to_date", "month_start", "month_index",
     "finite_or_null", "growth", "pearson", "utc_year", "utc_month_start",
-    "struct_max_by",
+    "struct_max_by", "number_text", "rounded_text",
 ]
 
 # Patterns end in \z, as $ would also match before a final line break.
 # Text accepted as a number: optional minus, digits, optional decimal part.
 PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+# Any decimal number as programs print it, with an exponent or blanks around it, such as 4.5E-4.
+PRINTED_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 # A calendar year written with four digits.
 FOUR_DIGIT_YEAR = r"^[0-9]{4}\z"
 # Monthly period codes M01 to M12; M13 (annual average) and Q01-Q04 are not months.
@@ -46,6 +48,32 @@ def plain_number(c) -> Column:
     return F.when(c.rlike(PLAIN_NUMBER), c.try_cast("double"))
 
 
+def number_text(c) -> Column:
+    """Printed decimal text to a finite double; other text, such as 12d or NaN, is NULL."""
+    c = _col(c)
+    return F.when(c.rlike(PRINTED_NUMBER), finite_or_null(c.try_cast("double")))
+
+
+def rounded_text(c, digits: int, signed: bool = False) -> Column:
+    """A double as text with ``digits`` decimals (up to 3), rounded by its exact binary value.
+
+    Exact ties go to the even digit, and a negative number that rounds to zero
+    keeps its minus: 0.25 gives 0.2 and -0.04 gives -0.0. ``signed`` puts a plus
+    before the others.
+    """
+    c, scale = _col(c), 10 ** digits
+    size = F.abs(c)
+    # Two halves of the mantissa, whose products with the scale are exact.
+    high = size * F.lit(134217729.0) - (size * F.lit(134217729.0) - size)
+    below = F.floor(size * F.lit(float(scale)))
+    past_tie = (high * F.lit(float(scale)) - (below + F.lit(0.5))) + (size - high) * F.lit(float(scale))
+    units = below + F.when((past_tie > 0) | ((past_tie == 0) & (below % 2 == 1)), 1).otherwise(0)
+    minus = c.cast("string").startswith("-")
+    sign = F.when(minus, F.lit("-")).otherwise(F.lit("+" if signed else ""))
+    return F.concat(sign, F.floor(units / scale).cast("string"), F.lit("."),
+                    F.lpad((units % scale).cast("string"), digits, "0"))
+
+
 def period_to_date(year, period) -> Column:
     """Year text and a period code M01..M12 to the first day of that month."""
     year, period = _col(year), _col(period)

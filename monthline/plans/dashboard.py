@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthline.functions.columns import month_start, pearson
+from monthline.functions.columns import month_start, pearson, rounded_text
 from monthline.operators.rollups import (TABLE_NAMES, common_overlap, month_bounds, monthly_mean,
                                          monthly_price_rollup, monthly_sector_mean)
 from monthline.operators.timeseries import (calendar_offset_delta, filter_window, previous_growth,
@@ -117,13 +117,8 @@ def correlation_snapshot_of(prices: DataFrame, rate: DataFrame, index_ticker: st
     priced = prices.withColumn("ym", month_start("period_date"))
     index = (priced.where(F.col("ticker") == F.lit(index_ticker))
              .select("ym", F.col("monthly_return").alias("spx_return"), F.lit(True).alias("_has_index")))
-    lo = None if start is None else month_start(F.lit(start).cast("date"))
-    hi = None if end is None else month_start(F.lit(end).cast("date"))
-    shared = index.join(rate_m, "ym", "inner")
-    if lo is not None:
-        shared = shared.where(F.col("ym") >= lo)
-    if hi is not None:
-        shared = shared.where(F.col("ym") <= hi)
+    # A month counts by its first day, so one that the window starts inside is left out.
+    shared = filter_window(index.join(rate_m, "ym", "inner"), start, end, "ym")
     funds_rows = priced.where(F.col("ticker") != F.lit(index_ticker)).select(
         "ticker", "ym", F.col("monthly_return").alias("etf_return"))
     joined = funds_rows.join(shared, "ym", "left")
@@ -290,16 +285,12 @@ def dashboard_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.lit(index_ticker).alias("index_ticker"))
 
 
-def fund_scorecard(spark: SparkSession, tables_dir: str, start=None, end=None,
-                   default_sector: str = DEFAULT_SECTOR, bounds: str = "stored",
-                   tables: Monthly | None = None) -> DataFrame:
-    """One row per known fund: momentum, sector-jobs correlation and rate correlations."""
-    m = tables or Monthly(spark, tables_dir)
-    s, e = m.window(start, end, bounds)
-    funds = landing.funds(spark, tables_dir)
-    mom = momentum_of(m.prices, s, e)
-    jobs = sector_jobs_correlation_of(m.prices, m.sectors, funds, s, e, default_sector)
-    snap = correlation_snapshot_of(m.prices, m.rate, m.index_ticker, s, e)
+def fund_scorecard_of(m: Monthly, index_ticker: str | None, start, end, default_sector: str = DEFAULT_SECTOR) -> DataFrame:
+    """Every known fund's figures in the window; without an index no rate correlations."""
+    funds = landing.funds(m.spark, m.dir)
+    mom = momentum_of(m.prices, start, end)
+    jobs = sector_jobs_correlation_of(m.prices, m.sectors, funds, start, end, default_sector)
+    snap = correlation_snapshot_of(m.prices, m.rate, index_ticker, start, end)
     return (funds.select("ticker", "universe_id")
             .join(mom, "ticker", "left")
             .join(jobs, "ticker", "left")
@@ -308,6 +299,14 @@ def fund_scorecard(spark: SparkSession, tables_dir: str, start=None, end=None,
                     "corr_spx_unemp", "corr_etf_unemp"))
 
 
+def fund_scorecard(spark: SparkSession, tables_dir: str, start=None, end=None,
+                   default_sector: str = DEFAULT_SECTOR, bounds: str = "stored",
+                   tables: Monthly | None = None) -> DataFrame:
+    """One row per known fund: momentum, sector-jobs correlation and rate correlations."""
+    m = tables or Monthly(spark, tables_dir)
+    return fund_scorecard_of(m, m.index_ticker, *m.window(start, end, bounds), default_sector)
+
+
 def stored_dashboard_report(spark: SparkSession, tables_dir: str, start=None, end=None,
                             root: str | None = None) -> DataFrame:
     """Refresh the three stored tables, then take every fund's figures from those alone."""
@@ -317,13 +316,9 @@ def stored_dashboard_report(spark: SparkSession, tables_dir: str, start=None, en
 
 # ---------------------------------------------------------------- labels
 
-def _rounded(c, digits):
-    return F.round(c, digits)
-
-
 def _signed_pct(c):
     """x * 100, signed, one decimal, then '%': '+1.2%'."""
-    return F.format_string("%+.1f%%", _rounded(c * F.lit(100.0), 1))
+    return F.concat(rounded_text(c * F.lit(100.0), 1, signed=True), F.lit("%"))
 
 
 DASH = "—"
@@ -348,19 +343,19 @@ def kpi_labels(spark: SparkSession, tables_dir: str, start=None, end=None,
     # The rate card is one row; its two labels are resolved once and carried
     # as literals instead of joining a one-row table to every ticker.
     rate_row = kpi.select(
-        F.format_string("%.1f%%", _rounded(F.col("latest"), 1)).alias("rate_label"),
+        F.concat(rounded_text("latest", 1), F.lit("%")).alias("rate_label"),
         F.concat(
             F.when(F.col("mom_pp").isNull(), F.lit(DASH))
-             .otherwise(F.format_string("%+.1f pp MoM", _rounded(F.col("mom_pp"), 1))),
+             .otherwise(F.concat(rounded_text("mom_pp", 1, signed=True), F.lit(" pp MoM"))),
             F.when(F.col("yoy_pp").isNotNull(),
-                   F.format_string(DOT + "%+.1f pp YoY", _rounded(F.col("yoy_pp"), 1)))
+                   F.concat(F.lit(DOT), rounded_text("yoy_pp", 1, signed=True), F.lit(" pp YoY")))
              .otherwise(F.lit(""))).alias("rate_detail")).first()
     rate_label = None if rate_row is None else rate_row.rate_label
     rate_detail = DASH if rate_row is None else rate_row.rate_detail
     both = F.col("r3").isNotNull() & F.col("r12").isNotNull()
     corr_part = (F.when(~F.coalesce(F.col("_fund"), F.lit(False)), F.lit(""))
                  .when(F.col("corr").isNull(), F.lit(DOT + "corr " + DASH))
-                 .otherwise(F.concat(F.lit(DOT + "corr "), F.format_string("%+.2f", _rounded(F.col("corr"), 2)))))
+                 .otherwise(F.concat(F.lit(DOT + "corr "), rounded_text("corr", 2, signed=True))))
     detail = F.when(both, F.concat(F.lit("3m "), _signed_pct(F.col("r3")), F.lit(DOT + "12m "),
                                    _signed_pct(F.col("r12")), corr_part)).otherwise(F.lit(DASH))
     cards = (mom.join(jobs, "ticker", "left")

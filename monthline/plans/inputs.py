@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from monthline.functions.columns import HEADLINE_SERIES, month_start
 from monthline.operators.prices import monthly_prices, usable_quotes
-from monthline.operators.relational import resolve_preferred_ticker
+from monthline.operators.relational import preferred_ticker
 from monthline.operators.rollups import TABLE_NAMES, month_bounds
 from monthline.operators.series import rate_from_values, rate_table, sector_table, sectors_from_values, series_values
 from monthline.session import work_dir
@@ -73,6 +73,11 @@ def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def find_index_ticker(spark: SparkSession, tables_dir: str, prices: DataFrame) -> str | None:
+    """The lowest-ranked index candidate that has a row in ``prices``, if any."""
+    return preferred_ticker(landing.index_candidates(spark, tables_dir), prices)
+
+
 def resolve_index_ticker(spark: SparkSession, tables_dir: str, prices: DataFrame | None = None) -> str:
     """The lowest-ranked index candidate that has any price; fails when none has.
 
@@ -80,7 +85,7 @@ def resolve_index_ticker(spark: SparkSession, tables_dir: str, prices: DataFrame
     """
     if prices is None:
         prices = usable_quotes(landing.quotes(spark, tables_dir))
-    try:
-        return resolve_preferred_ticker(landing.index_candidates(spark, tables_dir), prices)
-    except RuntimeError:
-        raise RuntimeError("no market-index candidate has price data") from None
+    ticker = find_index_ticker(spark, tables_dir, prices)
+    if ticker is None:
+        raise RuntimeError("no market-index candidate has price data")
+    return ticker

@@ -34,22 +34,22 @@ kpi AS (
   FROM fund_map f LEFT JOIN jp ON jp.ticker = f.ticker GROUP BY f.ticker
 ), labels AS (
   SELECT
-    (SELECT printf('%.1f%%', CAST(round(CAST(latest AS DECIMAL(38, 10)), 1) AS DOUBLE)) FROM kpi) AS rate_label,
+    (SELECT printf('%.1f%%', latest) FROM kpi) AS rate_label,
     coalesce((SELECT CASE WHEN mom_pp IS NULL THEN '—'
-                          ELSE printf('%+.1f pp MoM', CAST(round(CAST(mom_pp AS DECIMAL(38, 10)), 1) AS DOUBLE)) END
+                          ELSE printf('%+.1f pp MoM', mom_pp) END
                      || CASE WHEN yoy_pp IS NOT NULL
-                             THEN printf(' · %+.1f pp YoY', CAST(round(CAST(yoy_pp AS DECIMAL(38, 10)), 1) AS DOUBLE))
+                             THEN printf(' · %+.1f pp YoY', yoy_pp)
                              ELSE '' END
               FROM kpi), '—') AS rate_detail
 )
 SELECT m.ticker, l.rate_label, l.rate_detail,
        CASE WHEN m.r1 IS NULL THEN '—'
-            ELSE printf('%+.1f%%', CAST(round(CAST(m.r1 * 100 AS DECIMAL(38, 10)), 1) AS DOUBLE)) END AS momentum_label,
+            ELSE printf('%+.1f%%', m.r1 * 100) END AS momentum_label,
        CASE WHEN m.r3 IS NOT NULL AND m.r12 IS NOT NULL THEN
-              '3m ' || printf('%+.1f%%', CAST(round(CAST(m.r3 * 100 AS DECIMAL(38, 10)), 1) AS DOUBLE))
-              || ' · 12m ' || printf('%+.1f%%', CAST(round(CAST(m.r12 * 100 AS DECIMAL(38, 10)), 1) AS DOUBLE))
+              '3m ' || printf('%+.1f%%', m.r3 * 100)
+              || ' · 12m ' || printf('%+.1f%%', m.r12 * 100)
               || CASE WHEN j.ticker IS NULL THEN ''
                       WHEN j.corr IS NULL THEN ' · corr —'
-                      ELSE ' · corr ' || printf('%+.2f', CAST(round(CAST(j.corr AS DECIMAL(38, 10)), 2) AS DOUBLE)) END
+                      ELSE ' · corr ' || printf('%+.2f', j.corr) END
             ELSE '—' END AS momentum_detail
 FROM mom m LEFT JOIN jobs j USING (ticker), labels l

@@ -1,16 +1,16 @@
 """Headered CSV hand-off files: write, and read back by column name.
 
 Files may come from different writers, with columns in any order, an alias
-for the measure column and extra columns. Spark's CSV reader takes one
-header for all files and applies it by position, so files are read here
-without a header, as a wide row of text fields per line; each file's header
-line is found by content, and fields are picked by the header's position of
-each wanted name. Parsing stays in Spark's CSV source and the mapping in
-built-in expressions, in parallel over files and lines.
+for the measure column and extra columns. A first pass over the lines finds
+each file's header, its first line, and whether any field holds a line break.
+Files of one layout are then read together by Spark's CSV source, which splits
+large files unless a field spans lines.
 """
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from monthline.functions.columns import plain_number
 
 # Text keeps its blanks, quotes and line breaks.
 CSV_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+# Stands for a missing field while reading, so that an empty text stays one; no file holds it.
+NO_TEXT = "\x00"
 # Instants are written with microseconds and an offset so they read back unchanged.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -37,7 +39,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read files written by :func:`write_csv` by header name, with declared types."""
-    text = read_csv_by_header(spark, path, [f.name for f in schema.fields], anchor=schema.fields[0].name)
+    text = read_csv_by_header(spark, path, schema.fieldNames())
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
@@ -52,47 +54,46 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return text.select(*cols)
 
 
-def _empty(spark: SparkSession, names: list[str]) -> DataFrame:
-    return spark.createDataFrame([], T.StructType([T.StructField(n, T.StringType()) for n in names]))
-
-
-def read_csv_by_header(spark: SparkSession, path: str, names: list[str], anchor: str,
-                       presence: bool = False) -> DataFrame:
-    """Text of the wanted columns of every headered CSV file under ``path``.
-
-    ``anchor`` is a column name present in every header; a line with a field
-    equal to it is that file's header. A wanted name absent from a file's
-    header gives NULL; with ``presence`` a boolean ``_has_<name>`` column says
-    whether the row's file names it. A missing path gives no rows.
-    """
+def file_layouts(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
+    """The files under ``path`` by their header line and whether a field spans lines; none if it is missing."""
     try:
-        # No line has more fields than the one with the most commas.
-        raw = spark.read.option("recursiveFileLookup", True).text(path)
-        width = raw.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
-        schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
-        lines = (spark.read.schema(schema).option("header", False).option("mode", "PERMISSIVE")
-                 .options(**CSV_TEXT).option("multiLine", True).option("recursiveFileLookup", True).csv(path)
-                 .select(F.col("_metadata.file_path").alias("_file"), *schema.fieldNames()))
+        lines = spark.read.option("recursiveFileLookup", True).text(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            empty = _empty(spark, names)
-            if presence:
-                empty = empty.select(*names, *[F.lit(False).alias(f"_has_{n}") for n in names])
-            return empty
+        if "PATH_NOT_FOUND" in str(err):
+            return {}
         raise
-    arr = F.array(*[F.col(f"c{i}") for i in range(width)])
-    parsed = lines.select("_file", arr.alias("_a")).where(F.exists("_a", lambda v: v.isNotNull()))
-    # array_contains gives NULL, not false, for an array holding NULLs.
-    is_header = F.coalesce(F.array_contains("_a", anchor), F.lit(False))
-    headers = parsed.where(is_header).groupBy("_file").agg(F.first("_a").alias("_h"))
-    positions = headers.select("_file", *[F.array_position("_h", n).alias(f"_p_{n}") for n in names])
-    # One small row per file; adaptive execution broadcasts it once its size is known.
-    rows = parsed.where(~is_header).join(positions, "_file", "inner")
-    out = [F.when(F.col(f"_p_{n}") > 0, F.element_at("_a", F.col(f"_p_{n}").cast("int"))).alias(n)
-           for n in names]
-    if presence:
-        out += [(F.col(f"_p_{n}") > 0).alias(f"_has_{n}") for n in names]
-    return rows.select(*out)
+    # Ids rise with the lines of a block, and the header opens the first block.
+    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    files = lines.select(F.col("_metadata.file_path").alias("file"), "value", place.alias("place"), quotes.alias("quotes"))
+    found = files.groupBy("file").agg(F.min_by("value", "place").alias("header"), F.bool_or(F.col("quotes") % 2 == 1).alias("spans"))
+    layouts: dict[tuple[str, bool], list[str]] = {}
+    for r in found.groupBy("header", "spans").agg(F.collect_list("file").alias("files")).collect():
+        layouts[r.header, r.spans] = r.files
+    return layouts
+
+
+def read_csv_by_header(spark: SparkSession, path: str, names: list[str], presence: bool = False) -> DataFrame:
+    """Text of the wanted columns of every headered CSV file under ``path``.
+
+    A wanted name absent from a file's header gives NULL; with ``presence`` a
+    boolean ``_has_<name>`` column says whether the row's file names it. Nothing
+    between two commas is NULL, and quotes around nothing an empty text. A
+    missing path gives no rows.
+    """
+    flags = [f"_has_{n}" for n in names] if presence else []
+    rows = spark.createDataFrame([], T.StructType([*[T.StructField(n, T.StringType()) for n in names],
+                                                   *[T.StructField(n, T.BooleanType()) for n in flags]]))
+    for (header, spans), files in sorted(file_layouts(spark, path).items()):
+        columns = next(csv.reader([header.removeprefix("\ufeff")]))
+        schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(columns))])
+        # The header line is skipped by its place, so a row that looks like it is kept.
+        part = (spark.read.schema(schema).option("header", True).options(**CSV_TEXT, nullValue=NO_TEXT)
+                .option("multiLine", spans).csv(files))
+        wanted = [F.col(f"c{columns.index(n)}") if n in columns else F.lit(None).cast("string") for n in names]
+        rows = rows.unionByName(part.select(*[c.alias(n) for c, n in zip(wanted, names)],
+                                            *[F.lit(f[5:] in columns).alias(f) for f in flags]))
+    return rows
 
 
 RATE_HANDOFF = T.StructType([
@@ -107,8 +108,7 @@ def read_rate_handoff(spark: SparkSession, path: str) -> DataFrame:
     The rate counts only as plain decimal text; rows without one are dropped.
     A missing path gives no rows and no error.
     """
-    text = read_csv_by_header(spark, path, ["period_date", "unemployment_rate", "value"], anchor="period_date",
-                              presence=True)
+    text = read_csv_by_header(spark, path, ["period_date", "unemployment_rate", "value"], presence=True)
     # A file whose header names unemployment_rate uses it even when value is also there.
     rate_text = F.when(F.col("_has_unemployment_rate"), F.col("unemployment_rate")).otherwise(F.col("value"))
     return (text.select(F.to_date("period_date", DATE_FORMAT).alias("period_date"),

@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 
 from monthline.functions.columns import FOUR_DIGIT_YEAR, MONTH_PERIOD, PLAIN_NUMBER, period_to_date
 
+# Only what the JSON standard allows; a repeated key is allowed.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Status text of a successful request; compared exactly.
 SUCCESS_STATUS = "REQUEST_SUCCEEDED"
 
@@ -38,9 +40,11 @@ def body_schema(observation: T.StructType) -> T.StructType:
 def parse_bodies(responses: DataFrame, observation: T.StructType = OBSERVATION) -> DataFrame:
     """Add ``parsed`` (the body as a struct) and ``malformed`` (boolean)."""
     parsed = F.from_json("body", body_schema(observation))
-    # In brackets, text after the object breaks the array and a second object makes it longer.
-    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))), "$", "array<variant>")
-    single = F.col("body").rlike(r"^\s*\{") & (F.size(items) == 1)
+    # One whole object and a mark after it make two items. No body can hold its own
+    # digest, so whatever follows the object moves the mark or breaks the array.
+    mark = F.md5(F.col("body").cast("binary"))
+    items = F.from_json(F.concat(F.lit("["), "body", F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT_JSON)
+    single = F.col("body").rlike(r"^\s*\{") & (F.size(items) == 2) & (F.get(items, F.lit(1)) == mark)
     # The parsed body comes out of a one-row generator, so it is a new column:
     # filters on it stay above the parse instead of being pushed below it with
     # the parse copied into every condition, and each body is parsed once.

@@ -1,18 +1,15 @@
 """Per landed fetch: restated trading days and changed closes, kept as fetches land.
 
 Fetches land out of their fetched_at order, so whether a day is new or a
-restatement depends on fetches that may land later. State is kept in two
-hash-bucketed tables:
-
-- day rows: every usable (fetch, ticker, day, close), bucketed by (ticker, day);
-- counts: per (bucket, fetch) the new, restated, changed and closed-month days.
-
-Each micro-batch adds its day rows, re-ranks only the buckets it touched by
-(fetched_at, fetch_id) within each (ticker, day), and replaces those buckets'
-counts. Raw row counts per fetch go to a folder of the batch (overwritten on
-replay). The report sums the counts table, which has at most one row per
-bucket and fetch. Re-ranking a bucket from its stored rows is idempotent, so
-a replayed batch changes nothing.
+restatement depends on fetches that may land later. Each micro-batch appends to
+two logs (``sources/batch_log``): every usable (fetch, ticker, day, close), and
+the number of landed rows of each fetch. The report ranks the days when it is
+asked for.
+
+The index is in every fetch, so one of its days has as many rows as there are
+fetches. Days are therefore ranked night by night first: only the first row of
+a night needs the close of an earlier night, and the second ranking sees one row
+for each night.
 """
 
 from __future__ import annotations
@@ -23,19 +20,12 @@ from pyspark.sql import types as T
 
 from monthline.functions.columns import month_start, usable, utc_month_start
 from monthline.session import work_dir
-from monthline.sources.bucketed import BucketedTable
+from monthline.sources.batch_log import BatchLog
 from monthline.sources.landing import QUOTE_LANDINGS
 from monthline.streaming.common import landing_stream, run_available
 
 DAYS = T.StructType([QUOTE_LANDINGS[c] for c in ("fetch_id", "fetched_at", "ticker", "trade_date", "close")])
-COUNTS = T.StructType([
-    T.StructField("day_bucket", T.IntegerType()),
-    T.StructField("fetch_id", T.LongType()),
-    T.StructField("new_days", T.LongType()),
-    T.StructField("restated_days", T.LongType()),
-    T.StructField("changed_days", T.LongType()),
-    T.StructField("closed_month_days", T.LongType()),
-])
+ROWS = T.StructType([QUOTE_LANDINGS["fetch_id"], T.StructField("rows", T.LongType())])
 COUNT_COLUMNS = ["new_days", "restated_days", "changed_days", "closed_month_days"]
 
 
@@ -48,48 +38,46 @@ def fetch_rows(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def day_counts(days: DataFrame, bucket) -> DataFrame:
-    """Per (bucket, fetch): days first given by that fetch, restated, changed, in closed months."""
-    w = Window.partitionBy("ticker", "trade_date").orderBy("fetched_at", "fetch_id")
-    flagged = (days.withColumn("_prev_close", F.lag("close").over(w))
-               .withColumn("_seen", F.row_number().over(w) > 1))
-    return flagged.groupBy(bucket.alias("day_bucket"), "fetch_id").agg(
-        F.count_if(~F.col("_seen")).alias("new_days"),
-        F.count_if(F.col("_seen")).alias("restated_days"),
-        F.count_if(F.col("_seen") & (F.col("close") != F.col("_prev_close"))).alias("changed_days"),
-        F.count_if(month_start("trade_date") < utc_month_start("fetched_at")).alias("closed_month_days"))
+def distinct_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*DAYS.fieldNames()).agg(F.min("batch_id").alias("batch_id"))
+
 
+def total_rows(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("fetch_id").agg(F.sum("rows").alias("rows"), F.max("batch_id").alias("batch_id"))
 
-def report(counts: DataFrame, rows: DataFrame) -> DataFrame:
-    """The late-arrival counts per fetch from the counts table and raw row counts."""
-    per_fetch = counts.groupBy("fetch_id").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
-    totals = rows.groupBy("fetch_id").agg(F.sum("rows").cast("long").alias("rows"))
-    out = totals.join(per_fetch, "fetch_id", "left")
-    return out.select("fetch_id", "rows", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in COUNT_COLUMNS])
+
+def day_counts(days: DataFrame) -> DataFrame:
+    """Per fetch: days that it gives first, restates, changes, and that lie in closed months."""
+    order = ["fetched_at", "fetch_id"]
+    night = Window.partitionBy("ticker", "trade_date", "night")
+    ranked = (days.withColumn("night", F.to_date("fetched_at")).repartition("ticker", "trade_date", "night")
+              .withColumn("before", F.lag("close").over(night.orderBy(*order)))
+              .withColumn("place", F.row_number().over(night.orderBy(*order)))
+              .withColumn("last_close", F.max_by("close", F.struct(*order)).over(night)))
+    nights = Window.partitionBy("ticker", "trade_date").orderBy("night")
+    firsts = ranked.where("place = 1").withColumn("before", F.lag("last_close").over(nights))
+    # Usable closes are never null, so a null before means that no earlier fetch gave the day.
+    return firsts.unionByName(ranked.where("place > 1")).groupBy("fetch_id").agg(
+        F.count_if(F.col("before").isNull()).alias("new_days"),
+        F.count_if(F.col("before").isNotNull()).alias("restated_days"),
+        F.count_if(F.col("close") != F.col("before")).alias("changed_days"),
+        F.count_if(month_start("trade_date") < utc_month_start("fetched_at")).alias("closed_month_days"))
 
 
 class LateArrivals:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.days = BucketedTable(spark, f"{self.root}/days", DAYS, ["ticker", "trade_date"], buckets)
-        self.counts = BucketedTable(spark, f"{self.root}/counts", COUNTS, ["day_bucket"], buckets)
+    def __init__(self, spark: SparkSession, root: str, compact_after: int = 32):
+        self.root = root.rstrip("/")
+        self.days = BatchLog(spark, f"{self.root}/days", DAYS, distinct_days, ["ticker", "trade_date"], compact_after)
+        self.rows = BatchLog(spark, f"{self.root}/rows", ROWS, total_rows, ["fetch_id"], compact_after)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fetch_rows(batch).write.mode("overwrite").parquet(f"{self.root}/rows/batch={batch_id:08d}")
-        new = day_rows(batch).checkpoint(eager=True)
-        touched = self.days.touched(new)
-        if not touched:
-            return
-        days = self.days.read(touched).unionByName(new).distinct().checkpoint(eager=True)
-        self.days.rewrite(days)
-        fresh = day_counts(days, self.days.bucket_of())
-        fresh = fresh.checkpoint(eager=True)
-        kept = self.counts.read(self.counts.touched(fresh)).where(~F.col("day_bucket").isin(touched))
-        self.counts.rewrite(kept.unionByName(fresh).checkpoint(eager=True))
+        self.rows.append(fetch_rows(batch), batch_id)
+        self.days.append(day_rows(batch), batch_id)
 
     def result(self) -> DataFrame:
-        rows = self.spark.read.schema("fetch_id bigint, rows bigint").parquet(f"{self.root}/rows")
-        return report(self.counts.read(), rows.select("fetch_id", "rows"))
+        """The counts of every landed fetch; zeros for one without a usable close."""
+        counted = self.rows.read().join(day_counts(self.days.read()), "fetch_id", "left")
+        return counted.select("fetch_id", "rows", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in COUNT_COLUMNS])
 
 
 def late_arrivals(spark: SparkSession, landing_path: str, root: str,

@@ -6,13 +6,16 @@ import tempfile
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from monthline.functions.columns import number_text
 from monthline.operators.upsert import BatchKeyError, merge_keyed
 from monthline.plans import database
 from monthline.plans.storage import LOAD_SPECS, PRICE_SCHEMA, RATE_SCHEMA, SECTOR_SCHEMA, load_handoffs
 from monthline.sources import jdbc
-from monthline.sources.handoff import read_csv_typed, read_rate_handoff, write_csv
+from monthline.sources.handoff import read_csv_by_header, read_csv_typed, read_rate_handoff, write_csv
+from monthline.sources.landing import STAT_RESPONSES
 from monthline.sources.panels import wide_to_long
 from monthline.sources.versioned import VersionedTable
 from tests.compare import normalized
@@ -209,3 +212,50 @@ def test_jdbc_upsert_matches_keyed_merge_and_fails_cleanly(spark):
     with pytest.raises(Exception):
         jdbc.upsert(spark, url, "NO_SUCH_TABLE", batch, ["ticker", "period_date"], DERBY)
     assert normalized(database.scan_prices(spark, url, "PRICES", properties=DERBY).collect()) == before
+
+
+HANDOFF = T.StructType([T.StructField("period_date", T.StringType()), T.StructField("ticker", T.StringType()),
+                        T.StructField("note", T.StringType())])
+
+
+def test_handoff_text_comes_back_as_written(spark):
+    # Deliberately awkward text: empty, blank, like a header, with quotes, commas and line breaks.
+    rows = [("period_date", "ticker", "note"), ("", None, " a "), (None, "", 'say "x, y"'), ("2020-01-31", "A", "two\nlines")]
+    for part in (rows, rows[:3]):
+        path = f"{tempfile.mkdtemp(prefix='handoff-')}/text.csv"
+        write_csv(spark.createDataFrame(part, HANDOFF).repartition(2), path)
+        got = read_csv_by_header(spark, path, ["note", "period_date", "ticker", "absent"]).collect()
+        assert {(r.period_date, r.ticker, r.note) for r in got} == set(part) and len(got) == len(part)
+        assert all(r.absent is None for r in got)
+
+
+def test_a_large_handoff_file_is_read_by_several_tasks(spark):
+    path = f"{tempfile.mkdtemp(prefix='handoff-')}/large.csv"
+    write_csv(spark.range(60_000).select(F.col("id").cast("string").alias("period_date"), F.lit("A").alias("ticker")).coalesce(1), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        rows = read_csv_by_header(spark, path, ["period_date"])
+        tasks = rows.select(F.spark_partition_id().alias("task")).distinct().count()
+        assert tasks > 4 and rows.distinct().count() == rows.count() == 60_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_only_printed_numbers_count_as_measures(spark):
+    texts = {"12d": None, "3f": None, "4.5E-4": 4.5e-4, " 7.25 ": 7.25, "NaN": None, "Infinity": None, "1e400": None, "-.5": -0.5,
+             "0x10": None, "": None, "1,000": None}
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", number_text("t").alias("n")).collect()
+    assert {r.t: r.n for r in got} == texts
+
+
+def test_whole_json_objects_are_accepted(spark):
+    from monthline.sources.responses import status_report
+    # Made-up bodies: a repeated key is allowed, anything but one standard JSON object isn't.
+    ok = '{"status":"REQUEST_SUCCEEDED","Results":{"series":[]}}'
+    bodies = {ok: None, ok.replace('{"s', '{"a":1,"a":2,"s'): None, f" {ok}\n": None, ok + ok: "malformed", ok + ",": "malformed",
+              f"[{ok}]": "malformed", ok[:-1]: "malformed", "": "malformed", ok + "x": "malformed", ok.replace('"', "'"): "malformed",
+              '{"status":NaN}': "malformed", "{}": "status", ok.replace("SUCC", "succ"): "status", ok + "],[": "malformed"}
+    rows = [(i, None, 2020, 2021, [], b) for i, b in enumerate(bodies)]
+    got = status_report(spark.createDataFrame(rows, STAT_RESPONSES)).collect()
+    assert {r.response_id: r.reason for r in got} == dict(enumerate(bodies.values()))

@@ -4,16 +4,19 @@ import datetime as dt
 import json
 import os
 import tempfile
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from monthline.operators.prices import monthly_prices
+from monthline.operators.prices import monthly_prices, newest_per_key
 from monthline.operators.series import rate_table, sector_table
 from monthline.operators.upsert import merge_keyed
 from monthline.sources import landing
+from monthline.sources.batch_log import BatchLog
 from monthline.streaming.late_arrivals import late_arrivals
 from monthline.streaming.price_refresh import PriceRefresh, refresh_prices
 from monthline.streaming.quote_counts import count_quotes
@@ -198,3 +201,42 @@ def test_series_refresh_restart_and_replay(spark):
     job = SeriesRefresh(spark, root)
     job.apply(spark.read.schema(landing.STAT_RESPONSES).parquet(os.path.join(folder, "r2.parquet")), 1)
     assert normalized(job.result(catalog).collect()) == got
+
+
+def test_batches_count_in_order_of_their_ids_whatever_the_clock_says(spark, monkeypatch):
+    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.LongType())])
+    latest = lambda rows: newest_per_key(rows, ["key"], ["batch_id"], ["value", "batch_id"])
+    root = tempfile.mkdtemp(prefix="log-")
+    values = lambda table: {r.key: r.value for r in table.read().collect()}
+    for batch_id in range(7):
+        # Each batch is written by a new process whose clock is an hour behind the last one.
+        monkeypatch.setattr(time, "time", lambda now=1e9 - 3600 * batch_id: now)
+        monkeypatch.setattr(time, "time_ns", lambda now=10**18 - 3600 * 10**9 * batch_id: now)
+        table = BatchLog(spark, root, schema, latest, ["key"], compact_after=3)
+        table.append(spark.createDataFrame([("a", batch_id), (f"b{batch_id}", 1)], schema), batch_id)
+        assert values(table) == {"a": batch_id} | {f"b{i}": 1 for i in range(batch_id + 1)}
+    # Compacted after batches 2 and 5; a replay of an older batch is skipped.
+    assert table.base.current_batch() == 5
+    table.append(spark.createDataFrame([("a", 99)], schema), 1)
+    assert values(table)["a"] == 6
+
+
+def test_a_batch_that_stopped_before_its_log_row_is_written_again(spark):
+    schema = T.StructType([T.StructField("key", T.StringType())])
+    root = tempfile.mkdtemp(prefix="log-")
+    table = BatchLog(spark, root, schema, lambda rows: rows, ["key"])
+    table.append(spark.createDataFrame([("a",)], schema), 0)
+    # What a stopped job leaves: rows without a log row.
+    spark.createDataFrame([("half", 1)], table.schema).write.parquet(f"{root}/batch-00000001-stopped")
+    assert [r.key for r in table.read().collect()] == ["a"]
+    table.append(spark.createDataFrame([("b",)], schema), 1)
+    assert sorted(r.key for r in table.read().collect()) == ["a", "b"]
+
+
+def test_price_refresh_is_the_same_after_compactions(spark, quotes_landing):
+    root = tempfile.mkdtemp(prefix="refresh-")
+    for batch_id, (name, rows) in enumerate(FILES):
+        land(quotes_landing, name, rows, QUOTE_ARROW)
+        job = PriceRefresh(spark, root, initial_store(spark), compact_after=2)
+        job.apply(spark.read.schema(landing.QUOTE_LANDINGS).parquet(os.path.join(quotes_landing, f"{name}.parquet")), batch_id)
+    assert normalized(job.result().collect()) == expected_prices(spark)
