@@ -12,7 +12,7 @@ from __future__ import annotations
 import csv
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,29 +73,53 @@ def file_layouts(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[
     return layouts
 
 
-def read_csv_by_header(spark: SparkSession, path: str, names: list[str], presence: bool = False) -> DataFrame:
+#: Where a row stands: its file's name, the block of the file, and its turn in the block.
+PLACE = "file string, block long, line long"
+
+
+def read_csv_by_header(spark: SparkSession, path: str, names: list[str], presence: bool = False,
+                       places: bool = False) -> DataFrame:
     """Text of the wanted columns of every headered CSV file under ``path``.
 
     A wanted name absent from a file's header gives NULL; with ``presence`` a
     boolean ``_has_<name>`` column says whether the row's file names it. Nothing
     between two commas is NULL, and quotes around nothing an empty text. A
-    missing path gives no rows.
+    missing path gives no rows. ``places`` adds ``_place``, by which rows sort as
+    they stand in the files.
     """
     flags = [f"_has_{n}" for n in names] if presence else []
     rows = spark.createDataFrame([], T.StructType([*[T.StructField(n, T.StringType()) for n in names],
-                                                   *[T.StructField(n, T.BooleanType()) for n in flags]]))
+                                                   *[T.StructField(n, T.BooleanType()) for n in flags],
+                                                   *([T.StructField("_place", T.StructType.fromDDL(PLACE))] if places else [])]))
     for (header, spans), files in sorted(file_layouts(spark, path).items()):
         columns = next(csv.reader([header.removeprefix("\ufeff")]))
+        place = F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                         F.monotonically_increasing_id().alias("line"))
         schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(columns))])
         # The header line is skipped by its place, so a row that looks like it is kept.
         part = (spark.read.schema(schema).option("header", True).options(**CSV_TEXT, nullValue=NO_TEXT)
                 .option("multiLine", spans).csv(files))
         wanted = [F.col(f"c{columns.index(n)}") if n in columns else F.lit(None).cast("string") for n in names]
         rows = rows.unionByName(part.select(*[c.alias(n) for c, n in zip(wanted, names)],
-                                            *[F.lit(f[5:] in columns).alias(f) for f in flags]))
+                                            *[F.lit(f[5:] in columns).alias(f) for f in flags],
+                                            *([place.alias("_place")] if places else [])))
     return rows
 
 
+def with_positions(rows: DataFrame) -> DataFrame:
+    """``position`` instead of ``_place``: each row's number across all files in order of their names, from 1.
+
+    Rows are counted in each block of a file, and a block starts after all before
+    it, so no task sees more than one block and one number for each of them.
+    """
+    block = [F.col("_place.file").alias("_file"), F.col("_place.block").alias("_block")]
+    sizes = rows.groupBy(*block).agg(F.count(F.lit(1)).alias("_rows"))
+    before = sizes.select("_file", "_block", (F.sum("_rows").over(Window.orderBy("_file", "_block")) - F.col("_rows")).alias("_before"))
+    turn = F.row_number().over(Window.partitionBy("_file", "_block").orderBy("_place.line"))
+    return (rows.select("*", *block).withColumn("_turn", turn).join(before, ["_file", "_block"])
+            .withColumn("position", F.col("_before") + F.col("_turn")).drop("_file", "_block", "_place", "_turn", "_before"))
+
+
 RATE_HANDOFF = T.StructType([
     T.StructField("period_date", T.DateType()),
     T.StructField("unemployment_rate", T.DoubleType()),

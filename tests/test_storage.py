@@ -12,9 +12,9 @@ from pyspark.sql import types as T
 from monthline.functions.columns import number_text
 from monthline.operators.upsert import BatchKeyError, merge_keyed
 from monthline.plans import database
-from monthline.plans.storage import LOAD_SPECS, PRICE_SCHEMA, RATE_SCHEMA, SECTOR_SCHEMA, load_handoffs
+from monthline.plans.storage import LOAD_SPECS, PRICE_SCHEMA, RATE_SCHEMA, SECTOR_SCHEMA, load_handoffs, write_sorted_handoff
 from monthline.sources import jdbc
-from monthline.sources.handoff import read_csv_by_header, read_csv_typed, read_rate_handoff, write_csv
+from monthline.sources.handoff import read_csv_by_header, read_csv_typed, read_rate_handoff, with_positions, write_csv
 from monthline.sources.landing import STAT_RESPONSES
 from monthline.sources.panels import wide_to_long
 from monthline.sources.versioned import VersionedTable
@@ -259,3 +259,23 @@ def test_whole_json_objects_are_accepted(spark):
     rows = [(i, None, 2020, 2021, [], b) for i, b in enumerate(bodies)]
     got = status_report(spark.createDataFrame(rows, STAT_RESPONSES)).collect()
     assert {r.response_id: r.reason for r in got} == dict(enumerate(bodies.values()))
+
+
+def test_sorted_handoff_continues_across_files(spark):
+    order, path = ["period_date", "ticker"], f"{tempfile.mkdtemp(prefix='handoff-')}/sorted.csv"
+    rows = [(f"2020-{1 + i % 12:02d}", t, str(i)) for i in range(400) for t in ("a", "Z", "é", "", None)] + [(None, None, None)] * 3
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.files.maxPartitionBytes")}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    try:
+        for _ in range(2):
+            # The second write replaces the files of the first.
+            write_sorted_handoff(spark.createDataFrame(rows, HANDOFF), path, order)
+            found = with_positions(read_csv_by_header(spark, path, order, places=True)).orderBy("position").collect()
+            assert len([f for f in os.listdir(path) if f.endswith(".csv")]) > 3
+            assert [r.position for r in found] == list(range(1, len(rows) + 1))
+            last = lambda v: (v is None, v or "")
+            assert [(r.period_date, r.ticker) for r in found] == sorted((r[:2] for r in rows), key=lambda r: (last(r[0]), last(r[1])))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
