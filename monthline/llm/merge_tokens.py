@@ -23,12 +23,14 @@ from tokenizers import Tokenizer
 
 from monthline.llm.text_arrays import with_results
 
-#: Bytes of words and ids that a worker remembers; beyond them it starts anew.
-REMEMBERED_BYTES = 64 << 20
+#: Bytes of words and ids that a worker remembers, and what each word takes besides; beyond them it starts anew.
+REMEMBERED_BYTES, ENTRY_BYTES = 80 << 20, 160
 #: Rank of two tokens that no merge joins.
-NEVER = 1 << 60
+NEVER = 1 << 30
 #: Words of more letters merge one by one.
 SHORT = 32
+#: How most tokenizers split a word of printable ASCII without an apostrophe; others are asked each time.
+PRINTABLE, PIECES = re.compile(r"[!-&(-~]+"), re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
 
 
 class PairRanks:
@@ -91,12 +93,13 @@ class MergeRanks:
         self.table, self.results = {pair: rank for rank, pair in enumerate(pairs)}, merged
         keys = np.array([a << 32 | b for a, b in pairs] + [1 << 62])
         self.order = np.argsort(keys)
-        self.keys, self.merged = keys[self.order], np.array([*merged, -1])
+        self.keys, self.order = keys[self.order], self.order.astype(np.int32)
+        self.merged = np.array([*merged, -1], np.int32)
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        wanted = left << 32 | right
+        wanted = left.astype(np.int64) << 32 | right
         at = np.searchsorted(self.keys, wanted)
-        return np.where((self.keys[at] == wanted) & (left >= 0) & (right >= 0), self.order[at], NEVER)
+        return np.where((self.keys[at] == wanted) & (left >= 0) & (right >= 0), self.order[at], np.int32(NEVER))
 
     def merge_rows(self, tokens: np.ndarray) -> np.ndarray:
         """All merges of many words at once: one word a row, -1 past its end and where a merge took a token.
@@ -104,14 +107,14 @@ class MergeRanks:
         The number of columns is a power of two. Each row has a tree like ``PairRanks``.
         """
         count, width = tokens.shape
-        tokens = np.column_stack([tokens, np.full(count, -1)])
-        lowest = np.full((count, 2 * width), NEVER)
+        tokens = np.column_stack([tokens, np.full(count, -1, np.int32)])
+        lowest = np.full((count, 2 * width), NEVER, np.int32)
         lowest[:, width:] = self.ranks(tokens[:, :-1], tokens[:, 1:])
         level = width // 2
         while level:
             lowest[:, level:2 * level] = np.minimum(lowest[:, 2 * level:4 * level:2], lowest[:, 2 * level + 1:4 * level:2])
             level //= 2
-        after, before = np.tile(np.arange(1, width + 2), (count, 1)), np.tile(np.arange(-1, width), (count, 1))
+        after, before = np.tile(np.arange(1, width + 2, dtype=np.int32), (count, 1)), np.tile(np.arange(-1, width, dtype=np.int32), (count, 1))
         rows = np.arange(count)
         while True:
             rows = rows[lowest[rows, 1] != NEVER]
@@ -152,12 +155,13 @@ class WordIds(dict):
         self.markers, self.unusual = re.compile(markers), re.compile(rf"\s|{markers}")
         # A letter stands for a byte; the last one of a word has an id of its own.
         letters = [c for c in vocabulary if len(c) == 1]
-        self.letters, self.last_letters = np.full((2, max(map(ord, letters)) + 1), -1)
+        self.letters, self.last_letters = np.full((2, max(map(ord, letters)) + 1), -1, np.int32)
         for c in letters:
             self.letters[ord(c)], self.last_letters[ord(c)] = vocabulary[c], vocabulary[c + word_end]
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.merges = MergeRanks([(vocabulary[a], vocabulary[b]) for a, b in pairs], [vocabulary[a + b] for a, b in pairs])
-        self.tokens = {i: t.encode() for t, i in (vocabulary | self.special).items()}
+        probe = "".join(a + b for a in map(chr, range(33, 127)) for b in "aZ0." if "'" not in a)
+        self.splits_plainly = [p for p, _ in self.split(self.normalize(probe))] == PIECES.findall(probe.lower())
         self.remembered = 0
 
     def piece_ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -196,29 +200,36 @@ class WordIds(dict):
 
     def remember(self, word: bytes, ids: bytes) -> None:
         self[word] = ids
-        self.remembered += len(word) + len(ids)
+        self.remembered += len(word) + len(ids) + ENTRY_BYTES
+
+    def remember_pieces(self, words: list[str], pieces: list[str], owners: np.ndarray) -> None:
+        """Encode words given as pieces in order, each with the place of its word."""
+        if not pieces:
+            return
+        ids, sizes = self.piece_ids(pieces)
+        owners = np.repeat(owners, sizes)[ids >= 0]
+        ends = 4 * np.cumsum(np.bincount(owners, minlength=len(words)))
+        data, begin = ids[ids >= 0].astype("<u4").tobytes(), 0
+        for word, end in zip(words, ends.tolist()):
+            self.remember(word.encode(), data[begin:end])
+            begin = end
 
     def learn(self, words: list[bytes]) -> None:
-        """Encode words not met before, most of them in one text with a blank between two."""
-        plain = []
+        """Encode words not met before."""
+        plain, others = [], []
         for word in words:
             text = word.decode()
             if self.unusual.search(text):
                 self.remember(word, np.array(self.unusual_ids(text), "<u4").tobytes())
             else:
-                plain.append(text)
-        text = self.normalize(" ".join(plain))
-        pieces = self.split(text)
-        if not pieces:
-            return
+                (plain if self.splits_plainly and PRINTABLE.fullmatch(text) else others).append(text)
+        pieces = [PIECES.findall(t.lower()) for t in plain]
+        self.remember_pieces(plain, [p for found in pieces for p in found], np.repeat(np.arange(len(plain)), [*map(len, pieces)]))
+        # The others are split in one text, with a blank between two.
+        text = self.normalize(" ".join(others))
+        found = self.split(text) if others else []
         blanks = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == ord(" "))
-        ids, sizes = self.piece_ids([p for p, _ in pieces])
-        owners = np.repeat(np.searchsorted(blanks, [start for _, (start, _) in pieces]), sizes)[ids >= 0]
-        ends = 4 * np.cumsum(np.bincount(owners, minlength=len(plain)))
-        data, begin = ids[ids >= 0].astype("<u4").tobytes(), 0
-        for word, end in zip(plain, ends.tolist()):
-            self.remember(word.encode(), data[begin:end])
-            begin = end
+        self.remember_pieces(others, [p for p, _ in found], np.searchsorted(blanks, [start for _, (start, _) in found]))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of whole texts."""
@@ -249,6 +260,29 @@ def word_ids(definition: str) -> WordIds:
     return WordIds(definition)
 
 
+@lru_cache(maxsize=2)
+def token_texts(definition: str) -> dict[int, bytes]:
+    """The text of each token id, special ones included."""
+    parts = json.loads(definition)
+    return {i: t.encode() for t, i in parts["model"]["vocab"].items()} | {t["id"]: t["content"].encode() for t in parts["added_tokens"]}
+
+
+def encode_texts(texts: pa.Array, definition: str) -> pa.ListArray:
+    """The token ids of each whole text; none for null."""
+    words, texts = word_ids(definition), [t or b"" for t in texts.cast(pa.large_binary()).to_pylist()]
+    found = [ids for part in portions(texts) for ids in words.encode(part)]
+    ends = np.cumsum([0, *map(len, found)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+
+
+def decode_ids(ids: pa.ListArray, definition: str) -> pa.Array:
+    """The tokens that each list of ids names, joined by spaces."""
+    tokens, bounds = token_texts(definition), ids.offsets.to_pylist()
+    data = ids.values.to_numpy(zero_copy_only=False)
+    texts = (b" ".join([tokens[i] for i in data[a:b].tolist() if i in tokens]) for a, b in zip(bounds, bounds[1:]))
+    return pa.array(texts, pa.binary()).cast(pa.string())
+
+
 def encode(docs: DataFrame, definition: str) -> DataFrame:
     """``docs`` with ``ids``: the token ids of each whole ``text``, as ``tokenizers`` gives without special tokens of its own.
 
@@ -256,15 +290,8 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
     white space. The text of a special token in a document becomes that token. A
     null or blank text has no ids; a column ``ids`` of ``docs`` gives way.
     """
-
-    def compute(batch: pa.RecordBatch) -> list:
-        words = word_ids(definition)
-        texts = [t or b"" for t in batch["text"].cast(pa.large_binary()).to_pylist()]
-        found = [ids for part in portions(texts) for ids in words.encode(part)]
-        ends = np.cumsum([0, *map(len, found)]) // 4
-        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))]
-
-    return with_results(docs, compute, [T.StructField("ids", T.ArrayType(T.IntegerType()))], docs.columns)
+    return with_results(docs, lambda batch: [encode_texts(batch["text"], definition)],
+                        [T.StructField("ids", T.ArrayType(T.IntegerType()))], docs.columns)
 
 
 def decode(docs: DataFrame, definition: str) -> DataFrame:
@@ -272,10 +299,5 @@ def decode(docs: DataFrame, definition: str) -> DataFrame:
 
     Ids that the vocabulary lacks are left out; null ids give an empty text.
     """
-
-    def compute(batch: pa.RecordBatch) -> list:
-        tokens = word_ids(definition).tokens
-        texts = [b" ".join([tokens[i] for i in ids or () if i in tokens]) for ids in batch["ids"].to_pylist()]
-        return [pa.array(texts, pa.large_binary()).cast(pa.large_string()).cast(pa.string())]
-
-    return with_results(docs, compute, [T.StructField("decoded", T.StringType())], docs.columns)
+    return with_results(docs, lambda batch: [decode_ids(batch["ids"], definition)],
+                        [T.StructField("decoded", T.StringType())], docs.columns)

@@ -113,14 +113,16 @@ def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of word-piece tokens, with digests of the ids and of the text they stand for."""
     definition = tokenizer_definition(name="word_bpe_49k")
-    encoded = merge_tokens.encode(documents(spark, tables_dir).select("doc_id", "text"), definition).drop("text")
 
-    def digests(batch: pa.RecordBatch) -> list:
-        ids = batch["ids"]
-        data, bounds = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
-        return [[hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(bounds, bounds[1:])]]
-
-    found = with_results(merge_tokens.decode(encoded, definition), digests, [T.StructField("ids_sha256", T.StringType())],
-                         ("doc_id", "ids", "decoded"))
-    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256",
-                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    def round_trip(batch: pa.RecordBatch) -> list:
+        found = []
+        # Both ways in one task, some rows at a time: only lengths and digests leave it.
+        for first in range(0, batch.num_rows, 256):
+            ids = merge_tokens.encode_texts(batch["text"].slice(first, 256), definition)
+            data, bounds = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
+            found += [(b - a, hashlib.sha256(data[a:b]).hexdigest(), hashlib.sha256(text.as_py().encode()).hexdigest())
+                      for a, b, text in zip(bounds, bounds[1:], merge_tokens.decode_ids(ids, definition))]
+        return [*zip(*found)]
+
+    fields = [T.StructField("n_tokens", T.LongType()), *[T.StructField(c, T.StringType()) for c in ("ids_sha256", "decoded_sha256")]]
+    return with_results(documents(spark, tables_dir).select("doc_id", "text"), round_trip, fields, ("doc_id",))
