@@ -20,8 +20,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines that one with a smaller id holds; ``n_chars`` follows the text."""
-    changed = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
+    """All documents, without lines that one with a smaller id holds; ``n_chars``, if there, follows the text."""
+    changed = {"text": F.col("kept")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length("kept").cast(docs.schema["n_chars"].dataType)
     return lines.drop_repeated_lines(docs).select(
         *[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
