@@ -39,17 +39,18 @@ def body_schema(observation: T.StructType) -> T.StructType:
 
 def parse_bodies(responses: DataFrame, observation: T.StructType = OBSERVATION) -> DataFrame:
     """Add ``parsed`` (the body as a struct) and ``malformed`` (boolean)."""
-    parsed = F.from_json("body", body_schema(observation))
     # One whole object and a mark after it make two items. No body can hold its own
     # digest, so whatever follows the object moves the mark or breaks the array.
     mark = F.md5(F.col("body").cast("binary"))
-    items = F.from_json(F.concat(F.lit("["), "body", F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT_JSON)
-    single = F.col("body").rlike(r"^\s*\{") & (F.size(items) == 2) & (F.get(items, F.lit(1)) == mark)
-    # The parsed body comes out of a one-row generator, so it is a new column:
-    # filters on it stay above the parse instead of being pushed below it with
+    items = F.from_json(F.concat(F.lit("["), "body", F.lit(',{"status":"'), mark, F.lit('"}]')),
+                        T.ArrayType(body_schema(observation)), STRICT_JSON)
+    # The items come out of a one-row generator, so they are a new column:
+    # filters on them stay above the parse instead of being pushed below it with
     # the parse copied into every condition, and each body is parsed once.
-    once = responses.select("*", F.inline(F.array(F.struct(parsed.alias("parsed"), single.alias("single")))))
-    return once.withColumn("malformed", ~F.coalesce("single", F.lit(False))).drop("single")
+    once = responses.select("*", F.inline(F.array(F.struct(items.alias("items"), mark.alias("mark")))))
+    whole = F.col("body").rlike(r"^\s*\{") & (F.size("items") == 2) & (F.get("items", F.lit(1))["status"] == F.col("mark"))
+    return (once.withColumn("parsed", F.get("items", F.lit(0))).withColumn("malformed", ~F.coalesce(whole, F.lit(False)))
+            .drop("items", "mark"))
 
 
 def gate(responses: DataFrame, observation: T.StructType = OBSERVATION) -> DataFrame:
