@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 __all__ = [
     "PLAIN_NUMBER", "FOUR_DIGIT_YEAR", "MONTH_PERIOD", "HEADLINE_SERIES",
     "usable", "plain_number", "period_to_date", "month_start", "month_index",
-    "finite_or_null", "growth", "pearson", "utc_year", "utc_month_start",
+    "finite_or_null", "growth", "pearson", "utc_year", "utc_date", "utc_month_start",
     "struct_max_by", "number_text", "rounded_text",
 ]
 
@@ -118,9 +118,14 @@ def pearson(x, y, min_pairs: int = 2) -> Column:
     return F.when((F.regr_count(y, x) >= min_pairs) & varies[0] & varies[1], finite_or_null(value))
 
 
+def utc_date(ts) -> Column:
+    """UTC calendar day of an instant, whatever the session zone."""
+    return F.to_date(F.to_utc_timestamp(_col(ts), F.current_timezone()))
+
+
 def utc_month_start(ts) -> Column:
     """First day of the UTC calendar month of an instant, whatever the session zone."""
-    return month_start(F.to_date(F.to_utc_timestamp(_col(ts), F.current_timezone())))
+    return month_start(utc_date(ts))
 
 
 def utc_year(ts) -> Column:

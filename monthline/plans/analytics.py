@@ -26,7 +26,7 @@ def _returns(spark, tables_dir) -> DataFrame:
         "ticker", month_start("period_date").alias("ym"), "monthly_return")
 
 
-def _rate_changes(spark, tables_dir) -> DataFrame:
+def rate_changes(spark, tables_dir) -> DataFrame:
     """Headline rate per month with its change from exactly one month earlier."""
     rate = inputs.rate(spark, tables_dir).select(
         F.lit(HEADLINE_SERIES).alias("series_id"), month_start("period_date").alias("ym"),
@@ -58,7 +58,7 @@ def return_correlation_matrix(spark: SparkSession, tables_dir: str, min_pairs: i
 
 def rate_change_correlation(spark: SparkSession, tables_dir: str, min_pairs: int = 3) -> DataFrame:
     """Per ticker: correlation of its monthly return with the rate's monthly change."""
-    changes = _rate_changes(spark, tables_dir).select("ym", "delta_1m")
+    changes = rate_changes(spark, tables_dir).select("ym", "delta_1m")
     joined = _returns(spark, tables_dir).join(F.broadcast(changes), "ym", "left")
     return pair_stats(joined, ["ticker"], "monthly_return", "delta_1m", min_pairs)
 
@@ -89,7 +89,7 @@ LAGS = list(range(-6, 7))
 
 def lead_lag_correlation(spark: SparkSession, tables_dir: str, min_pairs: int = 3) -> DataFrame:
     """Per ticker and lag -6..6: return vs the rate's monthly change that many months later."""
-    changes = _rate_changes(spark, tables_dir).select(
+    changes = rate_changes(spark, tables_dir).select(
         F.explode(F.array(*[F.lit(k) for k in LAGS])).alias("lag"), F.col("ym").alias("changed"), "delta_1m")
     # Beside each month, the changes that come up to six months before and after it.
     around = changes.groupBy(F.add_months("changed", -F.col("lag")).alias("ym")).agg(
@@ -102,7 +102,7 @@ def lead_lag_correlation(spark: SparkSession, tables_dir: str, min_pairs: int =
 
 def rate_regime_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker: mean return in months when the unemployment rate rose, and in those when it fell."""
-    joined = _returns(spark, tables_dir).join(F.broadcast(_rate_changes(spark, tables_dir)), "ym", "left")
+    joined = _returns(spark, tables_dir).join(F.broadcast(rate_changes(spark, tables_dir)), "ym", "left")
     rising, falling = (F.when(c, F.col("monthly_return")) for c in (F.col("delta_1m") > 0, F.col("delta_1m") < 0))
     return joined.groupBy("ticker").agg(
         F.count(rising).alias("n_rising"), F.avg(rising).alias("mean_rising"),

@@ -220,9 +220,13 @@ def stale_series_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preliminary_value_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months of every series once published as preliminary, and how far the newest value lies from the first."""
+    return preliminary_values(resp.usable_observations(landing.responses(spark, tables_dir), with_footnotes=True))
+
+
+def preliminary_values(observations: DataFrame) -> DataFrame:
+    """The same from usable observations with their footnotes."""
     noted = F.coalesce(F.exists("footnotes", lambda f: f["code"] == "P"), F.lit(False))
-    given = (resp.usable_observations(landing.responses(spark, tables_dir), with_footnotes=True)
-             .groupBy("series_id", "period_date", "fetched_at", "response_id")
+    given = (observations.groupBy("series_id", "period_date", "fetched_at", "response_id")
              .agg(F.max("value").alias("value"), F.bool_or(noted).alias("preliminary")))
     order = F.struct("fetched_at", "response_id")
     # A response without a preliminary value has no place in the first order.

@@ -47,6 +47,12 @@ INDEX_CANDIDATES = T.StructType([
     T.StructField("ticker", T.StringType()),
 ])
 
+# When each month's unemployment figures came out.
+STAT_RELEASES = T.StructType([
+    T.StructField("reference_month", T.DateType()),
+    T.StructField("released_at", T.TimestampType()),
+])
+
 # Stored month-end prices; the key is (ticker, period_date).
 PRICE_MONTH_STORE = T.StructType([
     T.StructField("period_date", T.DateType()),
@@ -95,5 +101,10 @@ def index_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "index_candidates")
 
 
+def releases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar of releases, kept beside the landed tables and not one of them."""
+    return spark.read.schema(STAT_RELEASES).parquet(table_path(tables_dir, "stat_releases"))
+
+
 def price_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "price_month_store")

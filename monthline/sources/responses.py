@@ -154,8 +154,13 @@ def usable_observations(responses: DataFrame, with_footnotes: bool = False) -> D
     observations inside a body stay repeated; every consumer aggregates in a
     way that counts them once, which saves a shuffle here.
     """
+    return usable_of(accepted(responses, NOTED_OBSERVATION if with_footnotes else OBSERVATION), with_footnotes)
+
+
+def usable_of(accepted_responses: DataFrame, with_footnotes: bool = True) -> DataFrame:
+    """``usable_observations`` of responses that the gate has parsed and accepted."""
     observation = NOTED_OBSERVATION if with_footnotes else OBSERVATION
-    flat = classify_observations(flatten(accepted(responses, observation), tuple(observation.names)))
+    flat = classify_observations(flatten(accepted_responses, tuple(observation.names)))
     return (flat.where(~F.col("invalid") & ~F.col("missing") & F.col("series_id").isNotNull())
                 .select("response_id", "fetched_at", "series_id", "period_date",
                         F.col("number").alias("value"), *observation.names[3:]))

@@ -10,7 +10,8 @@ import duckdb
 
 from monthline.plans.sql import reference_sql
 
-TABLES = ["quote_landings", "stat_responses", "series_catalog", "funds", "index_candidates", "price_month_store"]
+TABLES = ["quote_landings", "stat_responses", "series_catalog", "funds", "index_candidates", "price_month_store",
+          "stat_releases"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
