@@ -9,15 +9,17 @@ move: the benchmark goes to them, in blocks of bounded size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from monthline.llm.storage import stored
 from monthline.llm.text_arrays import LOWER, byte_class, keep_where, runs, segment_hashes, text_slices, with_results
 
 #: Digits, letters (lower-cased before) and every byte beyond ASCII.
@@ -145,6 +147,21 @@ def item_blocks(benchmark: DataFrame, window: int) -> Iterator[TestItems]:
         yield TestItems([], [])
 
 
+def in_rounds(docs: DataFrame, benchmark: DataFrame, window: int, step: Callable[[DataFrame, Broadcast], DataFrame]) -> DataFrame:
+    """``docs`` after ``step`` with each block of the benchmark.
+
+    A result is written before the next block is sent, so no task ever holds two.
+    """
+    tests = None
+    for block in item_blocks(benchmark, window):
+        if tests is not None:
+            docs = stored(docs, "benchmark-round")
+            tests.destroy()
+        tests = docs.sparkSession.sparkContext.broadcast(block)
+        docs = step(docs, tests)
+    return docs
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10,
                       keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns with ``n_words`` and ``matches`` of every document.
@@ -156,28 +173,27 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     fields = [StructField("n_words", IntegerType()), StructField("matches", ArrayType(MATCH))]
     kind = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int32()), ("n_words", pa.int32())]))
     found = docs.select(*{*keep, "text"}).withColumn("matches", F.array().cast(fields[1].dataType))
-    for block in item_blocks(benchmark, window):
-        tests = docs.sparkSession.sparkContext.broadcast(block)
 
-        def compute(batch: pa.RecordBatch, tests=tests) -> list[pa.Array]:
+    def add_matches(found: DataFrame, tests: Broadcast) -> DataFrame:
+        def compute(batch: pa.RecordBatch) -> list[pa.Array]:
             counts, new = longest_matches(batch["text"], tests.value)
             names = MATCH.names
             lists = [old + [dict(zip(names, m)) for m in new.get(i, ())] for i, old in enumerate(batch["matches"].to_pylist())]
             return [counts.astype(np.int32), pa.array(lists, kind)]
 
-        found = with_results(found, compute, fields, (*keep, "text"))
-    return found.select(*keep, "n_words", "matches")
+        return with_results(found, compute, fields, tuple(dict.fromkeys((*keep, "text"))))
+
+    return in_rounds(found, benchmark, window, add_matches).select(*keep, "n_words", "matches")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents that share no passage with the benchmark, unchanged."""
-    for block in item_blocks(benchmark, window):
-        tests = docs.sparkSession.sparkContext.broadcast(block)
-
-        def clean(batch: pa.RecordBatch, tests=tests) -> np.ndarray:
+    def drop(docs: DataFrame, tests: Broadcast) -> DataFrame:
+        def clean(batch: pa.RecordBatch) -> np.ndarray:
             wanted = np.ones(batch.num_rows, bool)
             wanted[list(longest_matches(batch["text"], tests.value)[1])] = False
             return wanted
 
-        docs = keep_where(docs, clean)
-    return docs
+        return keep_where(docs, clean)
+
+    return in_rounds(docs, benchmark, window, drop)

@@ -89,7 +89,9 @@ def test_one_document_of_each_group_stays(spark):
     assert len(kept.collect()) == len(prints)
 
 
-def test_benchmark_passages_are_found(spark):
+@pytest.mark.parametrize("block_chars", [contamination.BLOCK_CHARS, 150])
+def test_benchmark_passages_are_found(spark, monkeypatch, block_chars):
+    monkeypatch.setattr(contamination, "BLOCK_CHARS", block_chars)
     items = [(1, passage(1)[30:200]), (2, "The Cat sat"), (3, None), (4, ""), (None, passage(6)), (1, passage(1)[30:200])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
