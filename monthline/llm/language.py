@@ -9,7 +9,7 @@ sample's size (a phrase costs the bits of a pointer into it).
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -22,33 +22,37 @@ from pyspark.sql.types import DoubleType, StringType, StructField
 from monthline.llm.text_arrays import keep_where, text_slices, with_results
 
 UNDETERMINED = "und"
-#: Letters that are parsed apart; rarer ones share a class.
-ALPHABET = 120
 #: Phrases end at every this many letters, so that long texts are parsed as many short ones side by side.
 BLOCK = 512
-#: Classes of characters: no letter, end of block, rare letter, then the alphabet.
+#: Classes of characters: no letter, end of block, a letter in no sample, then the samples' letters.
 GAP, END, RARE = 0, 1, 2
+#: Rounds without success before the table of moves grows.
+TRIES = 50
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``steps[state + character class]`` is twice the next state, plus one where a phrase ends."""
+    """The automata of all languages in one sparse table.
+
+    A state is a place in the table. Its move on a character class is at
+    ``state + class``, and there only if ``owner`` names the state; else the
+    phrase ends and ``restart[language, class]`` begins the next one.
+    """
 
     languages: list[str]
     letters: str
-    steps: np.ndarray
+    owner: np.ndarray
+    target: np.ndarray
     roots: np.ndarray
+    restart: np.ndarray
     phrase_bits: np.ndarray
 
-    @property
-    def width(self) -> int:
-        return len(self.letters) + 3
-
 
 @lru_cache(maxsize=2)
 def character_classes(letters: str) -> np.ndarray:
     """The class of every code point: upper case counts as lower case."""
-    table = np.frombuffer(bytes(chr(i).isalpha() for i in range(0x110000)), np.uint8) * np.uint8(RARE)
+    known = np.frombuffer(bytes(chr(i).isalpha() for i in range(0x110000)), np.uint8)
+    table = known.astype(np.min_scalar_type(len(letters) + 3)) * RARE
     for k, letter in enumerate(letters):
         for form in {letter, letter.upper()}:
             if len(form) == 1:
@@ -92,29 +96,72 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     return moves
 
 
+def place_states(moves: list[dict[int, int]], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A place for each state such that no two moves share a slot; also the slots' owners and targets.
+
+    States with many moves choose first, all of similar size at once and at
+    random. Where none finds room in many tries the table grows. It has about two slots a move.
+    """
+    sizes = np.array([len(m) for m in moves])
+    first = np.cumsum(sizes) - sizes
+    letters = np.fromiter((c for m in moves for c in m), np.int64, sizes.sum())
+    targets = np.fromiter((t for m in moves for t in m.values()), np.int64, sizes.sum())
+    room, random = 2 * max(len(letters), len(moves)), np.random.default_rng(0)
+    place, taken = np.full(len(moves), -1), np.zeros(room, bool)
+    owner = np.full(room + width, -1)
+    target = np.zeros(room + width, np.int64)
+    rank = np.ceil(np.log2(sizes + 1))
+    for size in np.unique(rank)[::-1]:
+        waiting, misses = np.flatnonzero(rank == size), 0
+        while len(waiting):
+            tried = random.integers(0, room, len(waiting))
+            which = np.repeat(np.arange(len(waiting)), sizes[waiting])
+            move = np.arange(len(which)) - np.repeat(np.cumsum(sizes[waiting]) - sizes[waiting], sizes[waiting]) + first[waiting][which]
+            slot = tried[which] + letters[move]
+            # Of several states that want a slot or a place, one gets it.
+            claims = np.zeros(len(owner), np.int64)
+            claims[slot] = which
+            refused = np.bincount(which, (owner[slot] >= 0) | (claims[slot] != which), len(waiting)) > 0
+            claims[tried] = np.arange(len(waiting))
+            refused |= taken[tried] | (claims[tried] != np.arange(len(waiting)))
+            misses = misses + 1 if refused.all() else 0
+            if misses == TRIES:
+                # Past the end every slot is free for one state.
+                tried[0], refused[0], misses = len(owner), False, 0
+                slot = tried[which] + letters[move]
+                room = len(owner) + 1
+                owner, target = (np.concatenate([x, np.full(width + 1, fill)]) for x, fill in ((owner, -1), (target, 0)))
+                taken = np.concatenate([taken, np.zeros(room - len(taken), bool)])
+            kept = ~refused[which]
+            owner[slot[kept]], target[slot[kept]] = tried[which[kept]], targets[move[kept]]
+            taken[tried[~refused]] = True
+            place[waiting[~refused]] = tried[~refused]
+            waiting = waiting[refused]
+    return place, owner, np.where(owner >= 0, place[target], 0)
+
+
 def build_model(samples: dict[str, list[str]]) -> LanguageModel:
     """One automaton for each language, over its sample texts."""
     samples = {k: v for k, v in sorted(samples.items()) if any(map(str.isalpha, "".join(v)))}
-    counts = Counter(c for texts in samples.values() for t in texts for c in t.lower() if c.isalpha())
-    letters = "".join(sorted(c for c, _ in counts.most_common(ALPHABET)))
+    letters = "".join(sorted({c for texts in samples.values() for t in texts for c in t.lower() if c.isalpha()}))
     classes, width = character_classes(letters), len(letters) + 3
-    tables, roots, bits, offset = [], [], [], 0
+    owners, targets, roots, restarts, bits, offset = [], [], [], [], [], 0
     for texts in samples.values():
         codes = encode(" ".join(texts), classes)
         moves = suffix_automaton(codes.tolist())
-        states = np.full((len(moves), width), -1, np.int64)
-        for state, row in enumerate(moves):
-            states[state, list(row)] = list(row.values())
-        restart = np.maximum(states[0], 0)
-        table = np.where(states >= 0, 2 * (states * width + offset), 2 * (restart * width + offset) + 1)
-        table[:, END] = 2 * offset
-        tables.append(table.ravel())
-        roots.append(offset)
+        place, owner, target = place_states(moves, width)
+        restart = np.full(width, place[0])
+        restart[list(moves[0])] = place[list(moves[0].values())]
+        owners.append(np.where(owner >= 0, owner + offset, -1))
+        targets.append(target + offset)
+        roots.append(place[0] + offset)
+        restarts.append(restart + offset)
         bits.append(np.log2(len(codes) + 1))
-        offset += table.size
-    steps = np.concatenate(tables) if tables else np.zeros(0, np.int64)
-    return LanguageModel(list(samples), letters, steps.astype(np.int32 if 2 * offset < 2**31 else np.int64),
-                         np.array(roots, steps.dtype), np.array(bits))
+        offset += len(owner)
+    kind = np.int32 if offset < 2**31 else np.int64
+    joined = lambda parts: np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind)
+    return LanguageModel(list(samples), letters, joined(owners), joined(targets), np.array(roots, kind),
+                         joined(restarts).reshape(-1, width), np.array(bits))
 
 
 def count_phrases(codes: np.ndarray, offsets: np.ndarray, model: LanguageModel) -> np.ndarray:
@@ -124,14 +171,14 @@ def count_phrases(codes: np.ndarray, offsets: np.ndarray, model: LanguageModel)
     within = np.arange(len(rows)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
     starts = offsets[rows] + within * BLOCK
     at = starts[None, :] + np.arange(BLOCK)[:, None]
-    read = np.where(at < offsets[rows + 1][None, :], codes[np.minimum(at, len(codes) - 1)], END).astype(model.steps.dtype)
-    state = np.repeat(model.roots.astype(model.steps.dtype)[:, None], len(rows), 1)
-    phrases = np.ones(state.shape, model.steps.dtype)
+    read = np.where(at < offsets[rows + 1][None, :], codes[np.minimum(at, len(codes) - 1)], END).astype(model.owner.dtype)
+    state = np.repeat(model.roots[:, None], len(rows), 1)
+    phrases = np.ones(state.shape, model.owner.dtype)
     for column in read:
-        state += column
-        state = model.steps.take(state)
-        phrases += state & 1
-        state >>= 1
+        at = state + column
+        goes_on = model.owner.take(at) == state
+        state = np.where(goes_on, model.target.take(at), model.restart.take(column, 1))
+        phrases += ~goes_on & (column != END)
     return np.stack([np.bincount(rows, p, len(blocks)) for p in phrases], 1)
 
 
