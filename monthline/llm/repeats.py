@@ -27,7 +27,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField
 from monthline.llm.storage import stored
 from monthline.llm.text_arrays import TextSlice, mix, segment_hashes, text_key, text_slices, with_results
 
-#: Low bits of a trigger's sort key, which hold its place; texts can have up to 2**28 bytes.
+#: Low bits of a trigger's sort key, which hold its place; longer texts are searched in stretches of that size.
 PLACE_BITS = 28
 #: Stands for a missing id.
 NO_ID = -(1 << 63)
@@ -44,6 +44,16 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - width + span], values[width - span:])
 
 
+def least_triggers(triggers: np.ndarray, width: int) -> np.ndarray:
+    """Where the least of each ``width`` consecutive triggers is; ties go to the first."""
+    low, size, places = np.uint64(PLACE_BITS), 1 << PLACE_BITS, []
+    for start in range(0, len(triggers) - width + 1, size - width + 1):
+        stretch = triggers[start:start + size]
+        least = sliding_least(stretch >> low << low | np.arange(len(stretch), dtype=np.uint64), width)
+        places.append(start + (least & np.uint64(size - 1)).astype(np.int64))
+    return np.concatenate(places)
+
+
 def parse(part: TextSlice, length: int) -> dict[str, np.ndarray]:
     """The phrases of all rows: how many strings of ``length`` bytes begin in each, from ``start`` on.
 
@@ -54,9 +64,7 @@ def parse(part: TextSlice, length: int) -> dict[str, np.ndarray]:
         return {n: np.zeros(0, np.int64) for n in ("row", "start", "strings", "trigger", "content")}
     at = np.arange(len(data) - width + 1)
     triggers = segment_hashes(data, at, at + width, 3)
-    low = np.uint64(PLACE_BITS)
-    least = sliding_least(triggers >> low << low | at.astype(np.uint64), length - width + 1)
-    place = (least & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
+    place = least_triggers(triggers, length - width + 1)
     row = np.repeat(np.arange(part.rows), np.diff(part.offsets))[:len(place)]
     # Strings that would cross into the next row aren't strings of the corpus.
     begin = np.flatnonzero(np.arange(len(place)) + length <= ends[row])

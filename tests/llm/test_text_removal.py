@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -116,6 +117,14 @@ def test_benchmark_passages_are_found(spark, monkeypatch, block_chars):
     assert clean.count() == sum(not w[2] for w in want) and clean.columns == documents(spark).columns
 
 
+@pytest.mark.parametrize("n", [30, 255, 256, 257, 485, 486, 487, 3000])
+def test_triggers_of_long_texts_are_found_in_stretches(monkeypatch, n):
+    monkeypatch.setattr(repeats, "PLACE_BITS", 8)
+    triggers = np.random.default_rng(n).integers(0, 40, n, np.uint64) << np.uint64(8)
+    want = [k + int(np.argmin(triggers[k:k + 27])) for k in range(n - 26)]
+    assert repeats.least_triggers(triggers, 27).tolist() == want
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     benchmark = spark.createDataFrame([], "item_id long, text string")
