@@ -42,17 +42,20 @@ def return_correlation_matrix(spark: SparkSession, tables_dir: str, min_pairs: i
     a, b = funds.alias("a"), funds.alias("b")
     fund_pairs = (a.join(b, (F.col("a.universe_id") == F.col("b.universe_id"))
                          & (F.col("a.ticker") < F.col("b.ticker")))
-                  .select(F.col("a.ticker").alias("ticker_a"), F.col("b.ticker").alias("ticker_b")))
+                  .select(F.col("a.ticker").alias("ticker_a"), F.col("b.ticker").alias("ticker_b"))
+                  .where(F.col("ticker_b") != F.lit(index_ticker)).distinct())
     index_pairs = (funds.where(F.col("ticker") != F.lit(index_ticker))
-                   .select(F.col("ticker").alias("ticker_a"), F.lit(index_ticker).alias("ticker_b")))
-    pairs = fund_pairs.unionByName(index_pairs).distinct()
+                   .select(F.col("ticker").alias("ticker_a"), F.lit(index_ticker).alias("ticker_b")).distinct())
     # Both sides of every pair read the same returns: build them once.
     r = inputs.materialize(spark, _returns(spark, tables_dir).where(F.col("monthly_return").isNotNull()))
     ra = r.select(F.col("ticker").alias("ticker_a"), "ym", F.col("monthly_return").alias("x"))
     rb = r.select(F.col("ticker").alias("ticker_b"), "ym", F.col("monthly_return").alias("y"))
-    aligned = pairs.join(ra, "ticker_a").join(rb, ["ticker_b", "ym"])
+    # Every fund meets the index in the same few hundred months: those are broadcast, not joined as hot keys.
+    index = rb.where(F.col("ticker_b") == F.lit(index_ticker)).select("ym", "y")
+    aligned = fund_pairs.join(ra, "ticker_a").join(rb, ["ticker_b", "ym"]).unionByName(
+        index_pairs.join(ra, "ticker_a").join(F.broadcast(index), "ym"))
     stats = pair_stats(aligned, ["ticker_a", "ticker_b"], "x", "y", min_pairs)
-    return (pairs.join(stats, ["ticker_a", "ticker_b"], "left")
+    return (fund_pairs.unionByName(index_pairs).join(stats, ["ticker_a", "ticker_b"], "left")
             .select("ticker_a", "ticker_b", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "corr"))
 
 
