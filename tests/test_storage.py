@@ -172,6 +172,16 @@ def test_wide_panel_to_long(spark):
         [(1, D(2020, 1, 2), "ONE", 5.0)]
 
 
+def test_panels_of_different_tickers_in_one_table(spark):
+    panel = spark.createDataFrame(
+        [(1, D(2020, 1, 2), ["AAA", "^B"], (1.0, 2.0)), (1, D(2020, 1, 3), ["AAA", "^B"], (None, 3.0)),
+         (2, D(2020, 1, 2), ["^B", "ZZZ"], (float("nan"), 4.0)), (3, D(2020, 1, 2), ["ONE"], (5.0, None))],
+        "fetch_id bigint, trade_date date, tickers array<string>, Close struct<c0:double,c1:double>")
+    got = sorted(tuple(r) for r in wide_to_long(panel, ["fetch_id", "trade_date"], header="tickers").collect())
+    assert got == [(1, D(2020, 1, 2), "AAA", 1.0), (1, D(2020, 1, 2), "^B", 2.0), (1, D(2020, 1, 3), "^B", 3.0),
+                   (2, D(2020, 1, 2), "ZZZ", 4.0), (3, D(2020, 1, 2), "ONE", 5.0)]
+
+
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
 
