@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthline.functions.columns import HEADLINE_SERIES, utc_year
+from monthline.operators.dealing import deal_by_key
 from monthline.operators.prices import usable_quotes
 from monthline.plans import inputs
 from monthline.plans.quality import preliminary_values
@@ -76,9 +77,11 @@ def close_versions(quotes: DataFrame) -> DataFrame:
     # The market index comes with every fetch. Repeats within a night go first, so
     # that a day's window holds about one row a night, however many fetches there are.
     night = [*day, "night"]
-    closes = (usable_quotes(quotes).withColumn("night", F.to_date("fetched_at")).repartition(*night)
-              .groupBy(*night, F.col("fetched_at").alias("valid_from")).agg(F.max_by("close", "fetch_id").alias("close")))
-    changes = changed_closes(changed_closes(closes, night), day)
+    rows = quotes.count()
+    nightly = usable_quotes(quotes).select("fetch_id", "fetched_at", *day, "close", F.to_date("fetched_at").alias("night"))
+    closes = (deal_by_key(nightly, night, rows).groupBy(*night, F.col("fetched_at").alias("valid_from"))
+              .agg(F.max_by("close", "fetch_id").alias("close")))
+    changes = changed_closes(deal_by_key(changed_closes(closes, night), day, rows), day)
     until = F.lead("valid_from").over(Window.partitionBy(*day).orderBy("valid_from"))
     return changes.select(*day, "close", "valid_from", until.alias("valid_to"))
 

@@ -1,10 +1,13 @@
 """Physical plans: pruned and pushed scans, broadcast lookups, no Python in the hot path."""
 
 import os
+import re
 
 import pytest
 
-from monthline.plans import analytics, dashboard, inputs, ingest, quality
+from monthline.operators import dealing
+from monthline.plans import analytics, dashboard, inputs, ingest, quality, upkeep
+from monthline.sources import landing
 from tests.conftest import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -84,3 +87,13 @@ def test_reports_ingest_prices_once(spark, tables, monkeypatch):
     monkeypatch.setattr(inputs, "prices", lambda *args: built.append(args) or build(*args))
     report = dashboard.correlation_snapshot(spark, tables)
     assert len(built) == 1 and "quote_landings" not in plan_of(report)
+
+
+def tasks_of_dealt_rows(df) -> list[int]:
+    return [int(n) for n in re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan_of(df))]
+
+
+def test_close_history_gets_more_tasks_for_more_rows(spark, tables, monkeypatch):
+    quotes = landing.quotes(spark, tables)
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 1000)
+    assert tasks_of_dealt_rows(upkeep.close_versions(quotes)) == [-(-quotes.count() // 1000)] * 2
