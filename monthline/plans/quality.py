@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthline.functions.columns import FOUR_DIGIT_YEAR, HEADLINE_SERIES, month_index, month_start, usable, utc_year
+from monthline.operators.dealing import deal_by_key
 from monthline.operators.prices import resample_month_last
 from monthline.operators.timeseries import missing_months
 from monthline.plans import inputs
@@ -32,14 +33,16 @@ def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_key_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct keys and rows beyond the first per key, for landed quotes and the stored price table.
 
-    NULL keys count as equal. The quotes are counted per fetch first and those
-    counts rolled up per day, so one scan serves both keys.
+    NULL keys count as equal. All fetches of a day meet in one task, so one scan
+    and one shuffle serve both keys of the quotes.
     """
-    per_fetch = landing.quotes(spark, tables_dir).groupBy("fetch_id", "ticker", "trade_date").agg(
+    landed, stored = landing.quotes(spark, tables_dir), landing.price_store(spark, tables_dir)
+    day, month = ["ticker", "trade_date"], ["ticker", "period_date"]
+    per_fetch = deal_by_key(landed.select("fetch_id", *day), day, landed.count()).groupBy("fetch_id", *day).agg(
         F.count(F.lit(1)).alias("rows"))
-    per_day = per_fetch.groupBy("ticker", "trade_date").agg(F.count(F.lit(1)).alias("fetches"), F.sum("rows").alias("rows"))
+    per_day = per_fetch.groupBy(*day).agg(F.count(F.lit(1)).alias("fetches"), F.sum("rows").alias("rows"))
     quotes = per_day.agg(F.count(F.lit(1)).alias("days"), F.sum("fetches").alias("fetches"), F.sum("rows").alias("rows"))
-    per_month = landing.price_store(spark, tables_dir).groupBy("ticker", "period_date").agg(F.count(F.lit(1)).alias("rows"))
+    per_month = deal_by_key(stored.select(*month), month, stored.count()).groupBy(*month).agg(F.count(F.lit(1)).alias("rows"))
     store = per_month.agg(F.count(F.lit(1)).alias("months"), F.sum("rows").alias("rows"))
 
     def check(name: str, keys: str):

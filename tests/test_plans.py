@@ -97,3 +97,9 @@ def test_close_history_gets_more_tasks_for_more_rows(spark, tables, monkeypatch)
     quotes = landing.quotes(spark, tables)
     monkeypatch.setattr(dealing, "ROWS_PER_TASK", 1000)
     assert tasks_of_dealt_rows(upkeep.close_versions(quotes)) == [-(-quotes.count() // 1000)] * 2
+
+
+def test_duplicate_counts_get_more_tasks_for_more_rows(spark, tables, monkeypatch):
+    quotes, stored = landing.quotes(spark, tables).count(), landing.price_store(spark, tables).count()
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
+    assert sorted(tasks_of_dealt_rows(quality.duplicate_key_count(spark, tables))) == [-(-stored // 100), -(-quotes // 100)]
