@@ -80,11 +80,11 @@ def monotonic_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     the row's index inside it, read from the file metadata so it does not
     depend on how files are split into tasks.
     """
-    q = (landing.quotes(spark, tables_dir)
-         .withColumn("_file", F.col("_metadata.file_path"))
-         .withColumn("_pos", F.col("_metadata.row_index")))
+    landed = landing.quotes(spark, tables_dir)
+    q = landed.select("fetch_id", "ticker", "trade_date", F.col("_metadata.file_path").alias("_file"),
+                      F.col("_metadata.row_index").alias("_pos"))
     w = Window.partitionBy("fetch_id", "ticker").orderBy("_file", "_pos")
-    steps = q.withColumn("_prev", F.lag("trade_date").over(w))
+    steps = deal_by_key(q, ["fetch_id", "ticker"], landed.count()).withColumn("_prev", F.lag("trade_date").over(w))
     return steps.groupBy("fetch_id", "ticker").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("trade_date") < F.col("_prev")).alias("decreases"),

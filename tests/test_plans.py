@@ -103,3 +103,8 @@ def test_duplicate_counts_get_more_tasks_for_more_rows(spark, tables, monkeypatc
     quotes, stored = landing.quotes(spark, tables).count(), landing.price_store(spark, tables).count()
     monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
     assert sorted(tasks_of_dealt_rows(quality.duplicate_key_count(spark, tables))) == [-(-stored // 100), -(-quotes // 100)]
+
+
+def test_order_check_gets_more_tasks_for_more_rows(spark, tables, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 1000)
+    assert tasks_of_dealt_rows(quality.monotonic_check(spark, tables)) == [-(-landing.quotes(spark, tables).count() // 1000)]
