@@ -10,14 +10,14 @@ import duckdb
 
 from monthline.plans.sql import reference_sql
 
-TABLES = ["quote_landings", "stat_responses", "series_catalog", "funds", "index_candidates", "price_month_store",
-          "stat_releases"]
+TABLES = ["quote_landings", "stat_responses", "series_catalog", "funds", "index_candidates", "price_month_store"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    # The calendar of releases is kept beside the landed and stored tables.
+    for t in [*TABLES, "stat_releases"]:
         path = os.path.join(tables_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
